@@ -59,7 +59,7 @@ EDITIONS = [
 TRIM_CHARS = " \t\n\r\x0b\x0c"
 
 # White space that counts as padding in data-quality reports.
-PADDING_CHARS = " \t\n\r "
+PADDING_CHARS = " \t\n\r\u00a0"
 
 # Collation used for group and region labels (French dictionary order).
 LABEL_COLLATION = "fr"

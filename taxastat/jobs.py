@@ -129,3 +129,297 @@ def departmental_protection_corrected_job(spark: SparkSession, root: str) -> Dat
 def determinant_species_job(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return regional.determinant_species(i.register, i.territories)
+
+
+# Published tables derived further.
+
+def legal_texts_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans.csv_export import render_delimited
+
+    i = Inputs(spark, root)
+    texts = legal.legal_texts(i.register, i.territories)
+    return render_delimited(texts, legal.LEGAL_TEXT_COLUMNS, "line_no", "line")
+
+
+def species_list_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans.csv_export import render_delimited
+
+    table = species.species_list(Inputs(spark, root))
+    return render_delimited(table, species.SPECIES_LIST_COLUMNS, "record_no", "record")
+
+
+def legal_text_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return legal.legal_text_usage(i.register, i.territories)
+
+
+def taxa_without_status_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    return reports.taxa_without_status(species.build_species_list(Inputs(spark, root)))
+
+
+def status_counts_by_group_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    return reports.status_counts_by_group(species.build_species_list(Inputs(spark, root)))
+
+
+def threatened_national_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    return reports.threatened_national(species.build_species_list(Inputs(spark, root)))
+
+
+def red_list_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    return reports.red_list_matrix(species.build_species_list(Inputs(spark, root)))
+
+
+def region_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    return reports.region_summary(region_table.regional_statuses(Inputs(spark, root), ordered=False))
+
+
+def regional_vs_national_red_list_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    i = Inputs(spark, root)
+    return reports.regional_vs_national_red_list(
+        regional.regional_red_list(i.register, i.territories), national.national_red_list(i.register)
+    )
+
+
+def determinant_by_region_group_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    i = Inputs(spark, root)
+    return reports.determinant_by_region_group(regional.determinant_species(i.register, i.territories), i.taxonomy)
+
+
+def department_protection_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    i = Inputs(spark, root)
+    return reports.department_protection_counts(i.register, i.territories)
+
+
+def category_dictionary_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    i = Inputs(spark, root)
+    return reports.category_dictionary({
+        "Groupe": species.build_species_list(i).select("Groupe"),
+        "REGION": region_table.regional_statuses(i, ordered=False).select("REGION"),
+    })
+
+
+# Taxonomy checks and search.
+
+def accepted_name_closure_job(spark: SparkSession, root: str) -> DataFrame:
+    return taxonomy.accepted_name_closure(Inputs(spark, root).taxonomy)
+
+
+def taxonomy_dangling_refs_job(spark: SparkSession, root: str) -> DataFrame:
+    return taxonomy.dangling_refs(Inputs(spark, root).taxonomy)
+
+
+def taxonomy_synonym_chains_job(spark: SparkSession, root: str) -> DataFrame:
+    return taxonomy.synonym_chains(Inputs(spark, root).taxonomy)
+
+
+def synonym_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return taxonomy.synonym_counts(Inputs(spark, root).taxonomy)
+
+
+def homonym_names_job(spark: SparkSession, root: str) -> DataFrame:
+    return taxonomy.homonym_names(Inputs(spark, root).taxonomy)
+
+
+def name_search_job(spark: SparkSession, root: str, term: str = "grenouille") -> DataFrame:
+    from taxastat.operators import search
+
+    return search.name_search(Inputs(spark, root).raw("taxref"), term)
+
+
+def common_name_index_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import search
+
+    return search.common_name_index(Inputs(spark, root).taxonomy)
+
+
+def patch_id_resolution_job(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    i = Inputs(spark, root)
+    ids = None
+    for df, col in ((i.breeding, "CD_REF"), (i.wintering, "CD_REF"), (i.passage, "CD_REF"),
+                    (i.wetland, "CD_REF"), (i.aura_birds, "CD_NOM")):
+        part = df.select(F.col(col).cast("bigint").alias("id"))
+        ids = part if ids is None else ids.unionByName(part)
+    ids = ids.where(F.col("id").isNotNull()).distinct()
+    names = i.name_ids()
+    strict = taxonomy.resolve_strict(ids, "id", names, out_col="strict_ref")
+    return strict.select(
+        "id", F.col("strict_ref").isNotNull().alias("known"),
+        F.coalesce("strict_ref", "id").alias("lenient_ref"), "strict_ref",
+    )
+
+
+# Register checks and statistics.
+
+def register_unknown_taxa_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import quality
+
+    i = Inputs(spark, root)
+    return quality.register_unknown_taxa(i.register, i.taxonomy)
+
+
+def register_synonym_refs_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import quality
+
+    i = Inputs(spark, root)
+    return quality.register_synonym_refs(i.register, i.taxonomy)
+
+
+def register_duplicate_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import quality
+    from taxastat.sources.tables import REGISTER_COLUMNS
+
+    return quality.duplicate_rows(Inputs(spark, root).raw("bdc"), REGISTER_COLUMNS)
+
+
+def code_label_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import quality
+
+    return quality.code_label_conflicts(Inputs(spark, root).register)
+
+
+def unmatched_territories_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import quality
+
+    i = Inputs(spark, root)
+    return quality.unmatched_territories(i.register, i.territories)
+
+
+def patch_repeated_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import quality
+
+    i = Inputs(spark, root)
+    return quality.repeated_ids({
+        "lrnn": (i.breeding, "CD_REF"), "lrnh": (i.wintering, "CD_REF"), "lrnp": (i.passage, "CD_REF"),
+        "zh": (i.wetland, "CD_REF"), "lrr_aura": (i.aura_birds, "CD_NOM"),
+    })
+
+
+def padded_text_values_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import quality
+
+    i = Inputs(spark, root)
+    return quality.padded_values({name: i.raw(name).drop("ord") for name in ("taxref", "bdc", "dep")})
+
+
+def territory_table_check_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import quality
+
+    return quality.territory_table_check(Inputs(spark, root).territories)
+
+
+def taxa_without_group_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import quality
+
+    return quality.taxa_without_group(Inputs(spark, root).taxonomy)
+
+
+def register_counts_by_territory_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import stats
+
+    return stats.register_counts_by_territory(Inputs(spark, root).register)
+
+
+def approx_taxa_per_territory_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import stats
+
+    return stats.approx_taxa_per_territory(Inputs(spark, root).register)
+
+
+def approx_statuses_per_taxon_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import stats
+
+    return stats.approx_statuses_per_taxon_quantiles(Inputs(spark, root).register)
+
+
+def heavy_taxa_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import stats
+
+    return stats.heavy_taxa(Inputs(spark, root).register)
+
+
+def top_listed_taxa_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import stats
+
+    i = Inputs(spark, root)
+    return stats.top_listed_taxa(i.register, i.taxonomy)
+
+
+# Ingest, publishing and streams (these write under the session's output folder).
+
+def register_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.sources import ingest
+
+    return ingest.register_ingest(Inputs(spark, root))
+
+
+def paca_patch_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.sources import ingest
+
+    return ingest.paca_patch_ingest(Inputs(spark, root))
+
+
+def publish_editions_job(spark: SparkSession, root: str) -> DataFrame:
+    import uuid
+
+    from taxastat.plans.editions import publish_editions
+    from taxastat.session import output_root
+
+    return publish_editions(Inputs(spark, root), output_root(spark, f"editions-{uuid.uuid4().hex}"))
+
+
+def consolidate_all_job(spark: SparkSession, root: str) -> DataFrame:
+    import uuid
+
+    from taxastat.plans.editions import consolidate_all
+    from taxastat.session import output_root
+
+    return consolidate_all(Inputs(spark, root), output_root(spark, f"consolidation-{uuid.uuid4().hex}"))
+
+
+def _stream_run(spark: SparkSession, name: str):
+    import uuid
+
+    from taxastat.session import output_root
+
+    base = output_root(spark, f"{name}-{uuid.uuid4().hex}")
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def streaming_national_protection_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.sources.tables import REGISTER, table_path
+    from taxastat.streaming import register_stream as rs
+
+    out, ck = _stream_run(spark, "national_protection_stream")
+    source = table_path(root, "{" + REGISTER + "}")
+    rs.national_protection_stream(spark, source, out, ck).awaitTermination()
+    return rs.current_table(spark, out, ["CD_REF"])
+
+
+def streaming_determinant_species_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.sources.tables import REGISTER, table_path
+    from taxastat.streaming import register_stream as rs
+
+    out, ck = _stream_run(spark, "determinant_species_stream")
+    source = table_path(root, "{" + REGISTER + "}")
+    rs.determinant_species_stream(spark, source, Inputs(spark, root).territories, out, ck).awaitTermination()
+    return rs.current_table(spark, out, ["REGION", "CD_REF"])

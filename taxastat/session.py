@@ -50,3 +50,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return df
+
+
+def output_root(spark: SparkSession, name: str) -> str:
+    """Where a job without an explicit destination writes: ``spark.taxastat.output.dir``
+    if set, else a folder under the shared checkpoint folder, else under the warehouse."""
+    base = spark.conf.get("spark.taxastat.output.dir", None)
+    if not base:
+        ck = checkpoint_dir(spark)
+        base = f"{ck.rstrip('/')}/taxastat-output" if ck else spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{name}"

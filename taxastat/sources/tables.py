@@ -96,3 +96,14 @@ class Inputs:
 
 def ids_as_long(df: DataFrame, *columns: str) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("bigint") for c in columns})
+
+
+class FrameInputs(Inputs):
+    """Inputs given as DataFrames (each with ``ord``), e.g. rows already in memory."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self.frames = frames
+
+    def raw(self, name: str) -> DataFrame:
+        return self.frames[name]
