@@ -1,6 +1,6 @@
 -- Inputs as the jobs see them: ord is the row position in the stored table,
 -- text trimmed of spaces, tabs and line breaks at both ends (bird lists as given).
-WITH t_taxref AS (
+WITH RECURSIVE t_taxref AS (
   SELECT row_number() OVER () - 1 AS ord, CD_NOM, CD_REF,
     trim(RANG, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS RANG,
     trim(FR, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS FR,
