@@ -104,11 +104,72 @@ def wetland_indicator(wetland: DataFrame, name_ids: DataFrame) -> DataFrame:
     return resolved.select("CD_REF").distinct().withColumn("ZH", F.lit(C.YES))
 
 
+# Source tags of the rows that feed the species list's status columns.
+PATCH_SOURCES = {"LRN_N": "lrnn", "LRN_H": "lrnh", "LRN_P": "lrnp", "ZH": "zh"}
+
+
+def species_statuses(register: DataFrame, breeding: DataFrame, wintering: DataFrame, passage: DataFrame,
+                     wetland: DataFrame, name_ids: DataFrame) -> DataFrame:
+    """Every national status column of the species list in one aggregate per taxon.
+
+    The register's national rows and the four patch lists are brought to one
+    row shape (id, position, source, code, remark) and unioned. The patch ids
+    are resolved together, so the taxonomy is scanned once. One two-level
+    ordered aggregate then fills each column from its own rows only: positions
+    of different sources never mix, because a column's rows all come from one
+    source. A taxon appears when any row feeds any column.
+    """
+    t = F.col("LB_TYPE_STATUT")
+    national = national_scope(register).where(
+        t.isin([C.NATIONAL_PROTECTION, C.NATIONAL_RED_LIST, C.HABITATS_DIRECTIVE, C.BIRDS_DIRECTIVE])
+    ).select(
+        "CD_REF", "ord", F.lit("bdc").alias("src"), t.alias("kind"), F.col("CLASSE").alias("cls"),
+        F.col("CODE_STATUT").alias("code"), F.col("RQ_STATUT").alias("remark"),
+    )
+    patches = None
+    for df, column in ((breeding, "LRN_N"), (wintering, "LRN_H"), (passage, "LRN_P")):
+        part = df.select(
+            "CD_REF", "ord", F.lit(PATCH_SOURCES[column]).alias("src"), F.col("RANG").alias("kind"),
+            F.lit(None).cast("string").alias("cls"), F.col("STATUT").alias("code"), F.col("CRITERES").alias("remark"),
+        )
+        patches = part if patches is None else patches.unionByName(part)
+    flags = wetland.select(
+        "CD_REF", "ord", F.lit(PATCH_SOURCES["ZH"]).alias("src"), F.lit(None).cast("string").alias("kind"),
+        F.lit(None).cast("string").alias("cls"), F.lit(None).cast("string").alias("code"),
+        F.lit(None).cast("string").alias("remark"),
+    )
+    resolved = resolve_lenient(patches.unionByName(flags), "CD_REF", name_ids)
+    rows = national.unionByName(resolved)
+
+    src, kind = F.col("src"), F.col("kind")
+    bdc = src == F.lit("bdc")
+    pn, dh, do = (bdc & (kind == F.lit(x)) for x in (C.NATIONAL_PROTECTION, C.HABITATS_DIRECTIVE, C.BIRDS_DIRECTIVE))
+    # A missing class fails the bird test and drops the row; an empty class passes.
+    lrn = bdc & (kind == F.lit(C.NATIONAL_RED_LIST)) & (F.col("cls") != F.lit(C.BIRD_CLASS))
+    # Populations, and rows of unknown rank, are dropped from the seasonal lists.
+    season = {c: (src == F.lit(PATCH_SOURCES[c])) & (kind != F.lit(C.POPULATION_RANK)) for c in ("LRN_N", "LRN_H", "LRN_P")}
+    zh = src == F.lit(PATCH_SOURCES["ZH"])
+    feeding = rows.where(F.col("CD_REF").isNotNull() & F.coalesce(pn | lrn | dh | do | zh | season["LRN_N"]
+                                                                  | season["LRN_H"] | season["LRN_P"], F.lit(False)))
+    specs = [
+        concat_all("code", "PN", pn), concat_nonblank("remark", "PN_det", pn),
+        concat_all("code", "LRN", lrn), concat_nonblank("remark", "LRN_det", lrn),
+    ]
+    for c in ("LRN_N", "LRN_H", "LRN_P"):
+        specs += [concat_all("code", c, season[c]), concat_all("remark", f"{c}_det", season[c])]
+    specs += [
+        concat_distinct("code", "DH", dh), concat_nonblank("remark", "DH_det", dh),
+        concat_distinct("code", "DO", do), concat_nonblank("remark", "DO_det", do),
+        Flag("ZH", zh),
+    ]
+    return ordered_aggregate(feeding, ["CD_REF"], specs)
+
+
 def national_flag_columns() -> list[str]:
     return ["PN", "LRN", "LRN_N", "LRN_H", "LRN_P", "DH", "DO", "ZH"]
 
 
 __all__ = [
     "Flag", "national_scope", "national_protection", "national_red_list", "habitats_directive",
-    "birds_directive", "national_statuses", "patch_red_list", "wetland_indicator",
+    "birds_directive", "national_statuses", "patch_red_list", "wetland_indicator", "species_statuses",
 ]
