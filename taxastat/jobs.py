@@ -367,15 +367,25 @@ def top_listed_taxa_job(spark: SparkSession, root: str) -> DataFrame:
 # Ingest, publishing and streams (these write under the session's output folder).
 
 def register_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the normalised register and its quarantine; return the register as written."""
+    import uuid
+
+    from taxastat.session import output_root
     from taxastat.sources import ingest
 
-    return ingest.register_ingest(Inputs(spark, root))
+    paths = ingest.write_register_ingest(Inputs(spark, root), output_root(spark, f"ingest-{uuid.uuid4().hex}"))
+    return spark.read.parquet(paths["register"])
 
 
 def paca_patch_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the bird list with numeric ids and its quarantine; return the list as written."""
+    import uuid
+
+    from taxastat.session import output_root
     from taxastat.sources import ingest
 
-    return ingest.paca_patch_ingest(Inputs(spark, root))
+    paths = ingest.write_paca_ingest(Inputs(spark, root), output_root(spark, f"ingest-{uuid.uuid4().hex}"))
+    return spark.read.parquet(paths["paca_birds"])
 
 
 def publish_editions_job(spark: SparkSession, root: str) -> DataFrame:

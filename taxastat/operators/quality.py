@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from taxastat import config as C
 from taxastat.functions.groups import group_of
-from taxastat.functions.sizing import broadcast_if_small
+from taxastat.functions.sizing import broadcast_if_bounded
 from taxastat.operators.taxonomy import metropolitan_taxa
 from taxastat.sources.normalize import blank_to_null, string_columns
 
@@ -74,8 +74,8 @@ def unmatched_territories(register: DataFrame, dep: DataFrame) -> DataFrame:
     Departmental protections must name a department; the others may name any
     department, former or current region.
     """
-    all_names = broadcast_if_small(_names(dep, ["dep", "anc_reg", "reg"]))
-    departments = broadcast_if_small(_names(dep, ["dep"]))
+    all_names = broadcast_if_bounded(_names(dep, ["dep", "anc_reg", "reg"]), dep, 3)
+    departments = broadcast_if_bounded(_names(dep, ["dep"]), dep, 1)
     others = register.where(
         F.col("LB_TYPE_STATUT").isin(C.REGIONAL_PROTECTION, C.REGIONAL_RED_LIST, C.DETERMINANT)
     ).join(all_names, "LB_ADM_TR", "left_anti")

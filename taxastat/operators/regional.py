@@ -20,7 +20,7 @@ from taxastat.functions.ordered import (
     concat_nonblank,
     ordered_aggregate,
 )
-from taxastat.functions.sizing import broadcast_if_small
+from taxastat.functions.sizing import broadcast_if_bounded
 from taxastat.operators.taxonomy import resolve_strict
 from taxastat.operators.territories import region_rows, region_sources, territory_bridge, territory_hierarchy
 from taxastat.sources.normalize import trim_ws
@@ -40,10 +40,11 @@ def _kingdom_ok(kingdom: str | None):
 def bridged_rows(register: DataFrame, dep: DataFrame, types) -> DataFrame:
     """Register rows of ``types`` paired with every region their territory reaches.
 
-    The bridge is derived from the territory table, so it is broadcast after a
-    row-count check; the register is streamed through the join without a shuffle.
+    The bridge holds at most three names per territory row (the department, its
+    former and its current region), so it is broadcast once the territory table's
+    size is checked; the register is streamed through the join without a shuffle.
     """
-    bridge = broadcast_if_small(territory_bridge(territory_hierarchy(dep)))
+    bridge = broadcast_if_bounded(territory_bridge(territory_hierarchy(dep)), dep, 3)
     rows = register.where(F.col("LB_TYPE_STATUT").isin(list(types)))
     return rows.join(bridge, rows.LB_ADM_TR == bridge.territory)
 
@@ -105,7 +106,7 @@ def bird_list_rows(paca: DataFrame, aura: DataFrame, name_ids: DataFrame) -> Dat
 def patched_region_rows(paca: DataFrame, aura: DataFrame, dep: DataFrame, name_ids: DataFrame) -> DataFrame:
     """Every bird-list row under every region that list covers (an equi-join on source)."""
     hierarchy = territory_hierarchy(dep)
-    routes = broadcast_if_small(region_sources(hierarchy).where(F.col("source") != F.lit(C.SOURCE_REGISTER)))
+    routes = broadcast_if_bounded(region_sources(hierarchy).where(F.col("source") != F.lit(C.SOURCE_REGISTER)), dep, 1)
     rows = bird_list_rows(paca, aura, name_ids)
     return rows.join(routes, "source").select("REGION", "CD_REF", *SEASONAL_COLUMNS, F.col("ord").alias("patch_ord"))
 
@@ -141,7 +142,9 @@ def department_rows(register: DataFrame, dep: DataFrame) -> DataFrame:
     A department listed twice matches twice; rows of departments without a
     former region, and unmatched rows, are dropped.
     """
-    deps = broadcast_if_small(region_rows(dep).select(F.col("dep").alias("_dep"), F.col("anc_reg").alias("REGION")))
+    deps = broadcast_if_bounded(
+        region_rows(dep).select(F.col("dep").alias("_dep"), F.col("anc_reg").alias("REGION")), dep, 1
+    )
     rows = register.where(_is(C.DEPARTMENTAL_PROTECTION))
     return rows.join(deps, rows.LB_ADM_TR == deps._dep).drop("_dep")
 

@@ -54,10 +54,12 @@ def paca_patch_ingest(inputs: Inputs) -> DataFrame:
 
 def write_paca_ingest(inputs: Inputs, out_root: str) -> dict[str, str]:
     """Write every row, and the rows with unreadable ids (with their raw text) to quarantine."""
-    rows = paca_ingest(inputs.raw("lrr_paca").orderBy("ord"))
+    rows = paca_ingest(inputs.raw("lrr_paca"))
     return {
         "paca_birds": replace_layer(rows, out_root, "paca_birds"),
-        "paca_birds_quarantine": replace_layer(rows.where(F.col("id").isNull()), out_root, "paca_birds_quarantine"),
+        "paca_birds_quarantine": replace_layer(
+            rows.where(F.col("id").isNull()).select("raw_id", *BIRD_LIST_VALUES), out_root, "paca_birds_quarantine"
+        ),
     }
 
 

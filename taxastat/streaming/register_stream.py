@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxastat import config as C
-from taxastat.functions.sizing import broadcast_if_small
+from taxastat.functions.sizing import broadcast_if_bounded
 from taxastat.operators.territories import territory_bridge, territory_hierarchy
 from taxastat.sources.normalize import trim_text
 
@@ -72,7 +72,7 @@ def national_protection_updates(stream: DataFrame) -> DataFrame:
 
 
 def determinant_species_updates(stream: DataFrame, dep: DataFrame) -> DataFrame:
-    bridge = broadcast_if_small(territory_bridge(territory_hierarchy(dep)).select("REGION", "territory"))
+    bridge = broadcast_if_bounded(territory_bridge(territory_hierarchy(dep)).select("REGION", "territory"), dep, 3)
     rows = stream.where(F.col("LB_TYPE_STATUT") == F.lit(C.DETERMINANT))
     rows = rows.join(bridge, rows.LB_ADM_TR == bridge.territory)
     agg = rows.groupBy("REGION", "CD_REF").agg(
