@@ -43,11 +43,19 @@ def table_path(root: str, name: str) -> str:
 
 
 class Inputs:
-    """Lazily loaded, trimmed inputs of one folder; each property is one scan."""
+    """Lazily loaded, trimmed inputs of one folder; each property is one scan.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``trimmed`` declares that the stored text is already trimmed (a staged
+    copy), so values are read as stored and filters on them reach the scan.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, trimmed: bool = False):
         self.spark = spark
         self.root = root
+        self.trimmed = trimmed
+
+    def _clean(self, df: DataFrame) -> DataFrame:
+        return df if self.trimmed else trim_text(df)
 
     def raw(self, name: str) -> DataFrame:
         """The table as stored, with ``ord``."""
@@ -55,31 +63,31 @@ class Inputs:
 
     @cached_property
     def taxonomy(self) -> DataFrame:
-        return trim_text(self.raw(TAXONOMY))
+        return self._clean(self.raw(TAXONOMY))
 
     @cached_property
     def register(self) -> DataFrame:
-        return trim_text(self.raw(REGISTER))
+        return self._clean(self.raw(REGISTER))
 
     @cached_property
     def territories(self) -> DataFrame:
-        return trim_text(self.raw(TERRITORIES))
+        return self._clean(self.raw(TERRITORIES))
 
     @cached_property
     def breeding(self) -> DataFrame:
-        return trim_text(self.raw(BREEDING))
+        return self._clean(self.raw(BREEDING))
 
     @cached_property
     def wintering(self) -> DataFrame:
-        return trim_text(self.raw(WINTERING))
+        return self._clean(self.raw(WINTERING))
 
     @cached_property
     def passage(self) -> DataFrame:
-        return trim_text(self.raw(PASSAGE))
+        return self._clean(self.raw(PASSAGE))
 
     @cached_property
     def wetland(self) -> DataFrame:
-        return trim_text(self.raw(WETLAND))
+        return self._clean(self.raw(WETLAND))
 
     @cached_property
     def paca_birds(self) -> DataFrame:
