@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
+# Independent writes submitted at once; each is its own Spark job.
+MAX_CONCURRENT_WRITES = 4
+
 
 def layer_path(root: str, layer: str) -> str:
     return f"{root.rstrip('/')}/{layer}"
@@ -18,3 +24,17 @@ def replace_layer(df: DataFrame, root: str, layer: str, partition_by: list[str]
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def run_concurrently(steps: Sequence[Callable[[], str]], max_parallel: int = MAX_CONCURRENT_WRITES) -> list[str]:
+    """Run independent write steps at the same time and return their results in order.
+
+    Each step submits its own Spark jobs from its own thread, so jobs with
+    fewer tasks than the cluster has slots (small tables, single files) share
+    the slots instead of queueing. The first failure is raised.
+    """
+    if len(steps) <= 1 or max_parallel <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]

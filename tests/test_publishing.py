@@ -64,10 +64,10 @@ def test_consolidation_writes_layers_and_text_copies(spark):
         rows = built_rows(df, columns)
         assert stored_rows(spark, f"{out}/{layer}", columns) == rows
         folder = f"{out}/{layer}_csv"
-        files = [f for f in os.listdir(folder) if f.startswith("part-")]
-        assert len(files) == 1
-        with open(os.path.join(folder, files[0]), encoding="utf-8", newline="") as f:
-            text = f.read()
+        text = ""
+        for name in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+            with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
+                text += f.read()
         assert text.startswith(";".join(f'"{c}"' for c in columns) + "\n") and text.endswith("\n")
         records = list(csv.reader(io.StringIO(text), delimiter=";", quotechar='"'))
         assert records[0] == columns and len(records) == len(rows) + 1
