@@ -124,66 +124,72 @@ def ordered_aggregate(
         src = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_rows)).cast("bigint"))
     part = src.groupBy(*group1).agg(*level1)
 
-    partial = {}
+    # The per-spec array expressions are written as SQL text: one parse per
+    # column instead of a client call per lambda and argument.
+    partial = []
     for i, s in enumerate(specs):
-        fed = F.filter("_items", _field(f"f{i}"))
-        partial[f"n{i}"] = F.size(fed).cast("bigint")
+        fed = f"filter(_items, x -> x.f{i})"
+        partial.append(f"cast(size({fed}) as bigint) as n{i}")
         if isinstance(s, Concat):
             kept = fed
             if s.skip_blank:
-                kept = F.filter(kept, _filled(f"v{i}"))
-            vals = F.transform(kept, _field(f"v{i}"))
+                kept = f"filter({kept}, x -> x.v{i} is not null and x.v{i} != '')"
+            vals = f"transform({kept}, x -> x.v{i})"
             if s.distinct:
-                partial[f"p{i}"] = F.array_distinct(vals)
+                partial.append(f"array_distinct({vals}) as p{i}")
             else:
-                partial[f"p{i}"] = F.when(F.size(vals) > 0, F.array_join(vals, s.sep, s.null_as))
-    part = part.select(*group1, *[e.alias(n) for n, e in partial.items()])
+                partial.append(
+                    f"case when size({vals}) > 0 then array_join({vals}, {_sql_str(s.sep)}, "
+                    f"{_sql_str(s.null_as)}) end as p{i}"
+                )
+    part = part.selectExpr(*[_quoted(k) for k in group1], *partial)
 
     if not bucket_rows:
-        return part.select(*keys, *[_finish_single(i, s) for i, s in enumerate(specs)])
+        return part.selectExpr(*[_quoted(k) for k in keys], *[_finish_single(i, s) for i, s in enumerate(specs)])
 
     level2 = []
     for i, s in enumerate(specs):
         level2.append(F.sum(f"n{i}").alias(f"n{i}"))
         if isinstance(s, Concat):
-            piece = F.struct(F.col("_bucket").alias("b"), F.col(f"p{i}").alias("p"))
-            if s.distinct:
-                keep = F.size(f"p{i}") > 0
-            else:
-                keep = F.col(f"p{i}").isNotNull()
-            level2.append(F.array_sort(F.collect_list(F.when(keep, piece))).alias(f"p{i}"))
+            keep = f"size(p{i}) > 0" if s.distinct else f"p{i} is not null"
+            level2.append(F.expr(
+                f"array_sort(collect_list(case when {keep} then named_struct('b', _bucket, 'p', p{i}) end))"
+            ).alias(f"p{i}"))
     merged = part.groupBy(*keys).agg(*level2)
-    return merged.select(*keys, *[_finish_merged(i, s) for i, s in enumerate(specs)])
+    return merged.selectExpr(*[_quoted(k) for k in keys], *[_finish_merged(i, s) for i, s in enumerate(specs)])
 
 
-def _field(name: str):
-    return lambda x: x[name]
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _filled(name: str):
-    return lambda x: x[name].isNotNull() & (x[name] != F.lit(""))
+def _sql_str(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _finish_single(i: int, s) -> Column:
-    n = F.col(f"n{i}")
+def _finish_single(i: int, s) -> str:
+    name = _quoted(s.name)
     if isinstance(s, Flag):
-        return F.when(n > 0, F.lit(s.value)).alias(s.name)
+        return f"case when n{i} > 0 then {_sql_str(s.value)} end as {name}"
     if isinstance(s, RowCount):
-        return n.alias(s.name)
-    p = F.col(f"p{i}")
-    text = F.array_join(p, s.sep, s.null_as) if s.distinct else F.coalesce(p, F.lit(""))
-    return F.when(n > 0, text).alias(s.name)
+        return f"n{i} as {name}"
+    if s.distinct:
+        text = f"array_join(p{i}, {_sql_str(s.sep)}, {_sql_str(s.null_as)})"
+    else:
+        text = f"coalesce(p{i}, '')"
+    return f"case when n{i} > 0 then {text} end as {name}"
 
 
-def _finish_merged(i: int, s) -> Column:
-    n = F.col(f"n{i}")
+def _finish_merged(i: int, s) -> str:
+    name = _quoted(s.name)
     if isinstance(s, Flag):
-        return F.when(n > 0, F.lit(s.value)).alias(s.name)
+        return f"case when n{i} > 0 then {_sql_str(s.value)} end as {name}"
     if isinstance(s, RowCount):
-        return n.alias(s.name)
-    pieces = F.transform(f"p{i}", lambda x: x["p"])
+        return f"n{i} as {name}"
+    pieces = f"transform(p{i}, x -> x.p)"
     if s.distinct:
-        text = F.array_join(F.array_distinct(F.flatten(pieces)), s.sep, s.null_as)
+        text = f"array_join(array_distinct(flatten({pieces})), {_sql_str(s.sep)}, {_sql_str(s.null_as)})"
     else:
-        text = F.array_join(pieces, s.sep)
-    return F.when(n > 0, text).alias(s.name)
+        text = f"array_join({pieces}, {_sql_str(s.sep)})"
+    return f"case when n{i} > 0 then {text} end as {name}"

@@ -206,6 +206,23 @@ def department_protection_counts_job(spark: SparkSession, root: str) -> DataFram
     return reports.department_protection_counts(i.register, i.territories)
 
 
+def protected_taxa_by_department_group_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    i = Inputs(spark, root)
+    return reports.protected_taxa_by_department_group(i.register, i.territories, taxonomy.published_taxa(i.taxonomy))
+
+
+def regional_status_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    i = Inputs(spark, root)
+    return reports.regional_status_coverage(
+        region_table.regional_statuses(i, ordered=False), taxonomy.published_taxa(i.taxonomy),
+        territories.territory_hierarchy(i.territories),
+    )
+
+
 def category_dictionary_job(spark: SparkSession, root: str) -> DataFrame:
     from taxastat.plans import reports
 
@@ -284,6 +301,13 @@ def register_synonym_refs_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.register_synonym_refs(i.register, i.taxonomy)
 
 
+def synonym_status_loss_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.operators import quality
+
+    i = Inputs(spark, root)
+    return quality.synonym_status_loss(i.register, i.taxonomy)
+
+
 def register_duplicate_rows_job(spark: SparkSession, root: str) -> DataFrame:
     from taxastat.operators import quality
     from taxastat.sources.tables import REGISTER_COLUMNS

@@ -38,6 +38,37 @@ def register_synonym_refs(register: DataFrame, taxa: DataFrame) -> DataFrame:
     )
 
 
+def synonym_status_loss(register: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Statuses the published tables miss because the register files them under
+    another id than the taxonomy's accepted one.
+
+    The published tables key statuses by the register's CD_REF. The taxonomy
+    resolves the name a status was given under (CD_NOM, one hop) to its own
+    accepted id. When the two differ and the taxonomy's accepted taxon holds no
+    register row of that status type under its own id, the taxon is published
+    without that status. Per such taxon and type: the number of rows and the
+    register ids they were filed under, sorted.
+
+    The register is first reduced to one row per (name, id, type), with partial
+    aggregation, so a taxon holding a large share of the register costs a few
+    rows in every later shuffle.
+    """
+    per_key = register.groupBy("CD_NOM", "CD_REF", "LB_TYPE_STATUT").agg(F.count(F.lit(1)).alias("n_rows"))
+    accepted = taxa.select(F.col("CD_NOM").alias("_nom"), F.col("CD_REF").alias("_accepted"))
+    misfiled = (
+        per_key.join(accepted, per_key.CD_NOM == accepted._nom)
+        .where(F.col("_accepted") != F.col("CD_REF"))
+        .select(F.col("_accepted").alias("CD_REF"), "LB_TYPE_STATUT", F.col("CD_REF").alias("_filed"), "n_rows")
+    )
+    own = per_key.select("CD_REF", "LB_TYPE_STATUT").distinct()
+    # A null status type never counts as covered, as in an equality test.
+    lost = misfiled.join(own, ["CD_REF", "LB_TYPE_STATUT"], "left_anti")
+    return lost.groupBy("CD_REF", "LB_TYPE_STATUT").agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.array_sort(F.collect_set("_filed")).alias("register_refs"),
+    )
+
+
 def duplicate_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct rows (values as given, null equal to null) occurring at least twice."""
     return (

@@ -14,6 +14,10 @@ from taxastat.session import cut_lineage
 from taxastat.sources.normalize import blank_to_null
 
 
+# Taxonomy columns the group rules read, with the taxon id.
+GROUP_INPUT_COLUMNS = ["CD_REF", "REGNE", "CLASSE", "ORDRE", "HABITAT", "GROUP1_INPN", "GROUP2_INPN", "GROUP3_INPN"]
+
+
 def accepted_names(taxa: DataFrame) -> DataFrame:
     """Names that are their own accepted name."""
     return taxa.where(F.col("CD_REF") == F.col("CD_NOM"))
@@ -37,6 +41,13 @@ def with_group(taxa: DataFrame) -> DataFrame:
     return blank_to_null(taxa).withColumn("Groupe", group_of())
 
 
+def published_taxa(taxa: DataFrame, kingdom: str | None = None) -> DataFrame:
+    """(CD_REF, Groupe) of the taxa the species list publishes: metropolitan
+    accepted taxa that a group rule classifies."""
+    grouped = with_group(metropolitan_taxa(taxa, kingdom).select(*GROUP_INPUT_COLUMNS))
+    return grouped.where(F.col("Groupe").isNotNull()).select("CD_REF", "Groupe")
+
+
 def taxon_groups(taxa: DataFrame) -> DataFrame:
     return with_group(taxa).select("CD_NOM", "Groupe")
 

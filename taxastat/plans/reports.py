@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taxastat import config as C
 from taxastat.functions.groups import group_of
+from taxastat.functions.sizing import broadcast_if_bounded
 from taxastat.sources.normalize import blank_to_null
 
 NATIONAL_STATUS_COLUMNS = ["PN", "LRN", "LRN_N", "LRN_H", "LRN_P", "DH", "DO", "ZH"]
@@ -90,6 +91,65 @@ def department_protection_counts(register: DataFrame, dep: DataFrame) -> DataFra
     )
 
 
+def protected_taxa_by_department_group(register: DataFrame, dep: DataFrame, published: DataFrame) -> DataFrame:
+    """Per department of the territory table and naturalist group, the number of
+    published taxa with a departmental protection there.
+
+    Register rows are reduced to distinct (department, taxon) pairs before they
+    meet the taxa, so no taxon carries more rows into the join than there are
+    departments. Only pairs with at least one taxon are listed.
+    """
+    departments = dep.where(F.col("dep").isNotNull() & (F.col("dep") != F.lit(""))).select("dep").distinct()
+    departments = broadcast_if_bounded(departments, dep, 1)
+    protected = (
+        register.where(F.col("LB_TYPE_STATUT") == F.lit(C.DEPARTMENTAL_PROTECTION))
+        .select(F.col("LB_ADM_TR").alias("dep"), "CD_REF").distinct()
+        .join(departments, "dep", "left_semi")
+    )
+    return (
+        protected.join(published.select("CD_REF", "Groupe"), "CD_REF")
+        .groupBy("dep", "Groupe").agg(F.count(F.lit(1)).cast("bigint").alias("n_taxa"))
+    )
+
+
+REGIONAL_STATUS_COLUMNS = ["PR", "LRR", "LRR_N", "LRR_H", "LRR_P", "PD", "ZNIEFF"]
+
+
+def regional_status_coverage(regional: DataFrame, published: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per former region, how many published taxa carry any regional status, and
+    their share of all published taxa.
+
+    ``regional`` is the regional table, ``published`` the (CD_REF, Groupe) taxa
+    of the species list and ``regions`` one row per former region (REGION).
+    Regions without any status count 0. The published total is a one-row
+    aggregate; it is attached to the per-region counts by a window over the
+    union of both, which holds one row per region plus one.
+    """
+    any_status = None
+    for c in REGIONAL_STATUS_COLUMNS:
+        term = F.col(c).isNotNull()
+        any_status = term if any_status is None else any_status | term
+    covered = (
+        regional.where(any_status).select("REGION", "CD_REF").distinct()
+        .join(published.select("CD_REF"), "CD_REF", "left_semi")
+        .groupBy("REGION").agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_region = regions.select("REGION").distinct().join(covered, "REGION", "left").select(
+        "REGION", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_with_status")
+    )
+    total = published.agg(F.count(F.lit(1)).cast("bigint").alias("n_published")).select(
+        F.lit(None).cast("string").alias("REGION"), F.lit(None).cast("bigint").alias("n_with_status"),
+        "n_published",
+    )
+    both = per_region.withColumn("n_published", F.lit(None).cast("bigint")).unionByName(total)
+    every = Window.partitionBy()
+    both = both.withColumn("n_published", F.max("n_published").over(every))
+    share = F.when(F.col("n_published") > 0, F.col("n_with_status") / F.col("n_published"))
+    return both.where(F.col("REGION").isNotNull()).select(
+        "REGION", "n_with_status", "n_published", share.cast("double").alias("share")
+    )
+
+
 def category_dictionary(columns: dict[str, DataFrame]) -> DataFrame:
     """Dictionary codes of category columns: 1-based rank of each distinct value
     in French collation, as the desktop layers store factors."""
