@@ -149,6 +149,29 @@ def department_rows(register: DataFrame, dep: DataFrame) -> DataFrame:
     return rows.join(deps, rows.LB_ADM_TR == deps._dep).drop("_dep")
 
 
+def department_entry(department: str, codes: str, remark: str, rows: str, repeat_entries: bool) -> F.Column:
+    """One department's piece of PD: its name, "<department> : <codes>", its
+    remarks and how many times the entry is written (its row count when
+    ``repeat_entries``, else once). Sorting the pieces orders departments by
+    byte value."""
+    times = F.col(rows).cast("int") if repeat_entries else F.lit(1)
+    entry = F.concat(F.col(department), F.lit(" : "), F.col(codes))
+    return F.struct(F.col(department).alias("d"), entry.alias("e"), F.col(remark).alias("r"), times.alias("k"))
+
+
+def department_columns(items: str) -> list[F.Column]:
+    """PD and PD_det from a sorted array of department pieces (null when empty)."""
+    filled = F.size(items) > 0
+    entries = F.flatten(F.transform(items, lambda x: F.array_repeat(x["e"], x["k"])))
+    dets = F.flatten(
+        F.transform(F.filter(items, lambda x: x["r"] != F.lit("")), lambda x: F.array_repeat(x["r"], x["k"]))
+    )
+    return [
+        F.when(filled, F.array_join(entries, ", ")).alias("PD"),
+        F.when(filled, F.array_join(dets, ", ")).alias("PD_det"),
+    ]
+
+
 def departmental_protection(register: DataFrame, dep: DataFrame, repeat_entries: bool = True) -> DataFrame:
     """Per (REGION, CD_REF): "<department> : <codes joined ' , '>" entries in
     department byte order, joined ", "; remarks likewise.
@@ -160,16 +183,6 @@ def departmental_protection(register: DataFrame, dep: DataFrame, repeat_entries:
     per_dep = ordered_aggregate(rows, ["REGION", "LB_ADM_TR", "CD_REF"], [
         concat_all("CODE_STATUT", "codes", sep=" , "), concat_nonblank("RQ_STATUT", "det"), RowCount("n"),
     ])
-    entry = F.concat(F.col("LB_ADM_TR"), F.lit(" : "), F.col("codes"))
-    times = F.col("n").cast("int") if repeat_entries else F.lit(1)
-    item = F.struct(
-        F.col("LB_ADM_TR").alias("d"), entry.alias("e"), F.col("det").alias("r"), times.alias("k")
-    )
+    item = department_entry("LB_ADM_TR", "codes", "det", "n", repeat_entries)
     grouped = per_dep.groupBy("REGION", "CD_REF").agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    entries = F.flatten(F.transform("_items", lambda x: F.array_repeat(x["e"], x["k"])))
-    dets = F.flatten(
-        F.transform(F.filter("_items", lambda x: x["r"] != F.lit("")), lambda x: F.array_repeat(x["r"], x["k"]))
-    )
-    return grouped.select(
-        "REGION", "CD_REF", F.array_join(entries, ", ").alias("PD"), F.array_join(dets, ", ").alias("PD_det")
-    )
+    return grouped.select("REGION", "CD_REF", *department_columns("_items"))
