@@ -171,6 +171,15 @@ def threatened_national_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.threatened_national(species.build_species_list(Inputs(spark, root)))
 
 
+def unprotected_threatened_taxa_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    i = Inputs(spark, root)
+    return reports.unprotected_threatened_taxa(
+        species.build_species_list(i), region_table.regional_statuses(i, ordered=False)
+    )
+
+
 def red_list_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     from taxastat.plans import reports
 

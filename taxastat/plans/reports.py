@@ -50,6 +50,25 @@ def threatened_national(species: DataFrame) -> DataFrame:
     )
 
 
+def unprotected_threatened_taxa(species: DataFrame, regional: DataFrame) -> DataFrame:
+    """Protection gaps: published taxa threatened nationally in any season (worst
+    of CR, EN, VU) that no national protection covers, with the number of former
+    regions that protect them regionally or by department (0 when none).
+
+    The regional table is reduced to one count per taxon, with partial
+    aggregation, before it meets the threatened taxa.
+    """
+    threatened = threatened_national(species.where(F.col("PN").isNull()))
+    protected = F.col("PR").isNotNull() | F.col("PD").isNotNull()
+    per_taxon = (
+        regional.where(protected & F.col("CD_REF").isNotNull()).select("CD_REF", "REGION").distinct()
+        .groupBy("CD_REF").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return threatened.join(per_taxon, "CD_REF", "left").select(
+        "CD_REF", "Groupe", "worst", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_regions_protected")
+    )
+
+
 def red_list_matrix(species: DataFrame) -> DataFrame:
     cats = species.where(F.col("LRN").isNotNull()).select(
         "Groupe", "CD_REF", F.explode(F.array_distinct(F.split("LRN", ", "))).alias("category")

@@ -97,3 +97,32 @@ def test_regional_coverage_equals_python_count(spark, folder):
         assert row.n_published == len(published)
         assert row.n_with_status == covered[region]
         assert row.share == pytest.approx(covered[region] / len(published))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_protection_gaps_equal_python_selection(spark, folder):
+    from taxastat.sources.tables import Inputs
+    from taxastat.plans.species_list import build_species_list
+
+    root = data_dir(folder)
+    inputs = Inputs(spark, root)
+    regions = Counter()
+    seen = set()
+    for r in regional_statuses(inputs, ordered=False).collect():
+        if r.CD_REF is not None and (r.PR is not None or r.PD is not None) and (r.CD_REF, r.REGION) not in seen:
+            seen.add((r.CD_REF, r.REGION))
+            regions[r.CD_REF] += 1
+    expected = {}
+    for r in build_species_list(inputs).collect():
+        if r.PN is not None:
+            continue
+        items = set()
+        for c in reports.RED_LIST_COLUMNS:
+            items |= set(r[c].split(", ")) if r[c] is not None else set()
+        worst = next((cat for cat in reports.THREAT_CATEGORIES if cat in items), None)
+        if worst:
+            expected[r.CD_REF] = (r.Groupe, worst, regions[r.CD_REF])
+    got = {r.CD_REF: (r.Groupe, r.worst, r.n_regions_protected)
+           for r in jobs.unprotected_threatened_taxa_job(spark, root).collect()}
+    assert got == expected
+    assert folder != "sf0.001" or got
