@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from taxastat.functions.sqltext import quoted_name, sql_literal
+
 # The sixteen rules in order: (label, conditions). A condition is
 # (column, operator, value) with operator "==", "!=" or "in". All conditions of
 # a rule must hold; a comparison with a missing value does not hold.
@@ -30,14 +32,14 @@ GROUP_RULES = [
 GROUP_LABELS = [label for label, _ in GROUP_RULES]
 
 
-def _condition(column: str, op: str, value) -> Column:
-    c = F.col(column)
+def _condition(column: str, op: str, value) -> str:
+    c = quoted_name(column)
     if op == "==":
-        return c == F.lit(value)
+        return f"{c} = {sql_literal(value)}"
     if op == "!=":
-        return c != F.lit(value)
+        return f"{c} <> {sql_literal(value)}"
     if op == "in":
-        return c.isin(list(value))
+        return f"{c} IN ({', '.join(sql_literal(v) for v in value)})"
     raise ValueError(f"unknown operator {op!r}")
 
 
@@ -46,12 +48,10 @@ def group_of(rules=GROUP_RULES) -> Column:
 
     A rule whose test is unknown (a null compared) does not hold, exactly as a
     false one, so the next rule is tried. Expects blanks already made null.
+    The rules become one SQL CASE expression.
     """
-    expr = None
-    for label, conditions in rules:
-        cond = None
-        for column, op, value in conditions:
-            term = _condition(column, op, value)
-            cond = term if cond is None else cond & term
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
+    branches = " ".join(
+        f"WHEN {' AND '.join(_condition(*c) for c in conditions)} THEN {sql_literal(label)}"
+        for label, conditions in rules
+    )
+    return F.expr(f"CASE {branches} END")

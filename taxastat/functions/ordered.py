@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxastat.config import ORDERED_BUCKET_ROWS, YES
+from taxastat.functions.sqltext import quoted_name, sql_literal
 
 
 def _col(c: Column | str) -> Column:
@@ -139,13 +140,13 @@ def ordered_aggregate(
                 partial.append(f"array_distinct({vals}) as p{i}")
             else:
                 partial.append(
-                    f"case when size({vals}) > 0 then array_join({vals}, {_sql_str(s.sep)}, "
-                    f"{_sql_str(s.null_as)}) end as p{i}"
+                    f"case when size({vals}) > 0 then array_join({vals}, {sql_literal(s.sep)}, "
+                    f"{sql_literal(s.null_as)}) end as p{i}"
                 )
-    part = part.selectExpr(*[_quoted(k) for k in group1], *partial)
+    part = part.selectExpr(*[quoted_name(k) for k in group1], *partial)
 
     if not bucket_rows:
-        return part.selectExpr(*[_quoted(k) for k in keys], *[_finish_single(i, s) for i, s in enumerate(specs)])
+        return part.selectExpr(*[quoted_name(k) for k in keys], *[_finish_single(i, s) for i, s in enumerate(specs)])
 
     level2 = []
     for i, s in enumerate(specs):
@@ -156,40 +157,31 @@ def ordered_aggregate(
                 f"array_sort(collect_list(case when {keep} then named_struct('b', _bucket, 'p', p{i}) end))"
             ).alias(f"p{i}"))
     merged = part.groupBy(*keys).agg(*level2)
-    return merged.selectExpr(*[_quoted(k) for k in keys], *[_finish_merged(i, s) for i, s in enumerate(specs)])
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _sql_str(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return merged.selectExpr(*[quoted_name(k) for k in keys], *[_finish_merged(i, s) for i, s in enumerate(specs)])
 
 
 def _finish_single(i: int, s) -> str:
-    name = _quoted(s.name)
+    name = quoted_name(s.name)
     if isinstance(s, Flag):
-        return f"case when n{i} > 0 then {_sql_str(s.value)} end as {name}"
+        return f"case when n{i} > 0 then {sql_literal(s.value)} end as {name}"
     if isinstance(s, RowCount):
         return f"n{i} as {name}"
     if s.distinct:
-        text = f"array_join(p{i}, {_sql_str(s.sep)}, {_sql_str(s.null_as)})"
+        text = f"array_join(p{i}, {sql_literal(s.sep)}, {sql_literal(s.null_as)})"
     else:
         text = f"coalesce(p{i}, '')"
     return f"case when n{i} > 0 then {text} end as {name}"
 
 
 def _finish_merged(i: int, s) -> str:
-    name = _quoted(s.name)
+    name = quoted_name(s.name)
     if isinstance(s, Flag):
-        return f"case when n{i} > 0 then {_sql_str(s.value)} end as {name}"
+        return f"case when n{i} > 0 then {sql_literal(s.value)} end as {name}"
     if isinstance(s, RowCount):
         return f"n{i} as {name}"
     pieces = f"transform(p{i}, x -> x.p)"
     if s.distinct:
-        text = f"array_join(array_distinct(flatten({pieces})), {_sql_str(s.sep)}, {_sql_str(s.null_as)})"
+        text = f"array_join(array_distinct(flatten({pieces})), {sql_literal(s.sep)}, {sql_literal(s.null_as)})"
     else:
-        text = f"array_join({pieces}, {_sql_str(s.sep)})"
+        text = f"array_join({pieces}, {sql_literal(s.sep)})"
     return f"case when n{i} > 0 then {text} end as {name}"

@@ -23,7 +23,8 @@ def trim_ws(c: Column | str) -> Column:
 def trim_text(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Trim every string column (or the named ones). Nulls stay null, '' stays ''."""
     cols = string_columns(df) if columns is None else list(columns)
-    return df.withColumns({c: trim_ws(c) for c in cols}) if cols else df
+    chars = F.lit(TRIM_CHARS)
+    return df.withColumns({c: F.btrim(F.col(c), chars) for c in cols}) if cols else df
 
 
 def blank_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
