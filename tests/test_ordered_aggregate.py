@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxastat.functions.ordered import (
+    Concat,
     Flag,
     RowCount,
     concat_all,
@@ -78,3 +79,16 @@ def test_matches_python(spark, seed, bucket_rows):
     ], bucket_rows=bucket_rows)
     got = {r["k"]: {c: r[c] for c in result.columns if c != "k"} for r in result.collect()}
     assert got == expected(rows)
+
+
+@pytest.mark.parametrize("bucket_rows", [None, 2])
+def test_separators_and_names_with_quotes_and_backslashes(spark, bucket_rows):
+    rows = [(0, 1, "a", None), (1, 1, None, "x"), (2, 1, "b", "y"), (3, 2, "c", "")]
+    df = spark.createDataFrame(rows, "ord long, `key col` long, v string, w string")
+    result = ordered_aggregate(df, ["key col"], [
+        Concat("it's", "v", sep="'\\", null_as="n'a\\"),
+        Concat("dist`inct", "w", distinct=True, skip_blank=True, sep=" \\' "),
+        Flag("flag's", value="O'ui"),
+    ], bucket_rows=bucket_rows)
+    got = {r["key col"]: (r["it's"], r["dist`inct"], r["flag's"]) for r in result.collect()}
+    assert got == {1: ("a'\\n'a\\'\\b", "x \\' y", "O'ui"), 2: ("c", "", "O'ui")}
