@@ -201,6 +201,13 @@ def regional_vs_national_red_list_job(spark: SparkSession, root: str) -> DataFra
     )
 
 
+def regional_red_list_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    from taxastat.plans import reports
+
+    i = Inputs(spark, root)
+    return reports.regional_red_list_matrix(regional.regional_red_list(i.register, i.territories), i.taxonomy)
+
+
 def determinant_by_region_group_job(spark: SparkSession, root: str) -> DataFrame:
     from taxastat.plans import reports
 

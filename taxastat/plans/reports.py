@@ -76,6 +76,25 @@ def red_list_matrix(species: DataFrame) -> DataFrame:
     return cats.groupBy("Groupe", "category").agg(F.count(F.lit(1)).cast("bigint").alias("n_taxa"))
 
 
+def regional_red_list_matrix(regional_red: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Taxa per former region, naturalist group and regional red-list category.
+
+    ``regional_red`` holds one row per (REGION, CD_REF) with its LRR codes; a
+    taxon counts once per distinct category it holds in the region. The group
+    comes from the taxon's own row of the taxonomy (null when the id is
+    unknown or no rule matches). Categories are exploded before the join, so
+    the taxonomy meets at most a few rows per (region, taxon).
+    """
+    cats = regional_red.where(F.col("LRR").isNotNull()).select(
+        "REGION", "CD_REF", F.explode(F.array_distinct(F.split("LRR", ", "))).alias("category")
+    )
+    groups = blank_to_null(taxa).select(F.col("CD_NOM").alias("CD_REF"), group_of().alias("Groupe"))
+    return (
+        cats.join(groups, "CD_REF", "left")
+        .groupBy("REGION", "Groupe", "category").agg(F.count(F.lit(1)).cast("bigint").alias("n_taxa"))
+    )
+
+
 def region_summary(regional: DataFrame) -> DataFrame:
     return regional.groupBy("REGION").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),

@@ -126,3 +126,18 @@ def test_protection_gaps_equal_python_selection(spark, folder):
            for r in jobs.unprotected_threatened_taxa_job(spark, root).collect()}
     assert got == expected
     assert folder != "sf0.001" or got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_regional_red_list_matrix_equals_python_count(spark, folder):
+    root = data_dir(folder)
+    groups = {r.CD_NOM: r.Groupe for r in jobs.taxon_groups_job(spark, root).collect()}
+    expected = Counter()
+    for r in jobs.regional_red_list_job(spark, root).collect():
+        if r.LRR is None:
+            continue
+        for category in set(r.LRR.split(", ")):
+            expected[(r.REGION, groups.get(r.CD_REF), category)] += 1
+    got = {(r.REGION, r.Groupe, r.category): r.n_taxa for r in jobs.regional_red_list_matrix_job(spark, root).collect()}
+    assert got == dict(expected)
+    assert got
