@@ -131,3 +131,55 @@ def test_paca_ids_read_as_whole_numbers(spark, folder):
     expected = Counter((r["CD_NOM"], _whole_id(r["CD_NOM"]), *[r[c] for c in cols]) for r in raw)
     got = Counter(tuple(r) for r in jobs.paca_patch_ingest_job(spark, root).collect())
     assert got == expected
+
+
+# White space a padded value starts or ends with, no-break space included.
+PADDING = " \t\n\r\u00a0"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_padded_text_values(spark, folder):
+    root = data_dir(folder)
+    expected = {}
+    for name in ["taxref", "bdc", "dep"]:
+        table = pq.read_table(table_path(root, name))
+        for field in table.schema:
+            if str(field.type) not in ("string", "large_string"):
+                continue
+            n = sum(1 for v in table.column(field.name).to_pylist() if v and (v[0] in PADDING or v[-1] in PADDING))
+            if n:
+                expected[(name, field.name)] = n
+    got = {(r.table_name, r.column_name): r.n_values for r in jobs.padded_text_values_job(spark, root).collect()}
+    assert got == expected and got
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_register_ingest_trims_numbers_and_sets_aside_empty_keys(spark, folder):
+    root = data_dir(folder)
+    raw = pq.read_table(table_path(root, "bdc")).to_pylist()
+    got = jobs.register_ingest_job(spark, root)
+    cols = got.columns[1:]
+
+    def clean(v):
+        return v.strip(TRIM_CHARS) if isinstance(v, str) else v
+
+    expected = {}
+    for i, r in enumerate(raw):
+        row = {c: clean(r[c]) for c in cols}
+        if row["LB_TYPE_STATUT"] != "" and row["LB_ADM_TR"] != "":
+            expected[i] = tuple(row[c] for c in cols)
+    rows = {r.ord: tuple(r)[1:] for r in got.collect()}
+    assert rows == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_category_codes_number_each_distinct_value(spark, folder):
+    species, regional = published(spark, folder)
+    values = {"Groupe": {r.Groupe for r in species} - {None}, "REGION": {r.REGION for r in regional} - {None}}
+    got = defaultdict(dict)
+    for r in jobs.category_dictionary_job(spark, data_dir(folder)).collect():
+        got[r.column_name][r.value] = r.code
+    assert set(got) == set(values)
+    for column, known in values.items():
+        assert set(got[column]) == known
+        assert sorted(got[column].values()) == list(range(1, len(known) + 1))
