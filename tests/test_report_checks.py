@@ -183,3 +183,50 @@ def test_category_codes_number_each_distinct_value(spark, folder):
     for column, known in values.items():
         assert set(got[column]) == known
         assert sorted(got[column].values()) == list(range(1, len(known) + 1))
+
+
+def parse_record(text):
+    """Fields of one semicolon record: quoted text, or a bare token (NA is missing)."""
+    fields, i = [], 0
+    while True:
+        if text.startswith('"', i):
+            j, buf = i + 1, []
+            while True:
+                k = text.index('"', j)
+                buf.append(text[j:k])
+                if text.startswith('"', k + 1):
+                    buf.append('"')
+                    j = k + 2
+                else:
+                    i = k + 1
+                    break
+            fields.append("".join(buf))
+        else:
+            k = text.find(";", i)
+            token = text[i:] if k < 0 else text[i:k]
+            fields.append(None if token == "NA" else int(token))
+            i = len(text) if k < 0 else k
+        if i >= len(text):
+            return fields
+        assert text[i] == ";"
+        i += 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_species_list_text_reads_back_as_the_table(spark, folder):
+    root = data_dir(folder)
+    species, _ = published(spark, folder)
+    records = sorted(jobs.species_list_csv_job(spark, root).collect())
+    assert [r.record_no for r in records] == list(range(1, len(species) + 2))
+    assert parse_record(records[0].record) == list(species[0].__fields__)
+    assert [parse_record(r.record) for r in records[1:]] == [list(r) for r in species]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_legal_texts_text_reads_back_as_the_table(spark, folder):
+    root = data_dir(folder)
+    texts = jobs.legal_texts_job(spark, root).collect()
+    lines = sorted(jobs.legal_texts_csv_job(spark, root).collect())
+    assert [r.line_no for r in lines] == list(range(1, len(texts) + 2))
+    assert lines[0].line == '"LB_TYPE_STATUT";"CODE_STATUT";"LABEL_STATUT"'
+    assert [parse_record(r.line) for r in lines[1:]] == [list(r) for r in texts]
