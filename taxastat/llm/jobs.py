@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from taxastat.llm.curriculum import curriculum, training_order
 from taxastat.llm.labels import fold
 from taxastat.llm.quality import fit_quality, score_quality
+from taxastat.llm.repeated_passages import remove_repeats
 from taxastat.llm.secret_scan import scan_secrets, span_list
 from taxastat.llm.toxicity import fit_toxicity, score_toxicity
 from taxastat.sources.tables import table_path
@@ -47,3 +48,9 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
     model = fit_quality(documents, table(spark, root, "labels"), usable=~held_out)
     return score_quality(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 or more words that repeat."""
+    return remove_repeats(table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
