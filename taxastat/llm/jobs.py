@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taxastat.llm.curriculum import curriculum, training_order
 from taxastat.llm.labels import fold
+from taxastat.llm.near_duplicates import near_duplicates
 from taxastat.llm.quality import fit_quality, score_quality
 from taxastat.llm.repeated_passages import remove_repeats
 from taxastat.llm.secret_scan import scan_secrets, span_list
@@ -54,3 +55,9 @@ def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 35 or more words that repeat."""
     return remove_repeats(table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """The group of similar documents that each document belongs to, and whether it stays."""
+    found = near_duplicates(table(spark, root, "documents"), size=3, percent=85)
+    return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
