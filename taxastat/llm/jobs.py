@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from taxastat.llm.curriculum import curriculum, training_order
 from taxastat.llm.labels import fold
+from taxastat.llm.line_runs import remove_repeated_lines
 from taxastat.llm.near_duplicates import near_duplicates
 from taxastat.llm.quality import fit_quality, score_quality
 from taxastat.llm.repeated_passages import remove_repeats
 from taxastat.llm.secret_scan import scan_secrets, span_list
 from taxastat.llm.toxicity import fit_toxicity, score_toxicity
+from taxastat.llm.vector_links import linked_vectors
 from taxastat.sources.tables import table_path
 
 
@@ -61,3 +63,14 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """The group of similar documents that each document belongs to, and whether it stays."""
     found = near_duplicates(table(spark, root, "documents"), size=3, percent=85)
     return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier."""
+    return remove_repeated_lines(table(spark, root, "documents"))
+
+
+def linked_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every embedding among those of its label, and whether it stays."""
+    found = linked_vectors(table(spark, root, "embeddings"), threshold=0.93)
+    return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
