@@ -62,11 +62,11 @@ def moment(share: Column, start: Column, end: Column) -> Column:
 
 
 def curriculum(documents: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken, positions, position.
+    """One row per document: doc_id, size, source_size, target, taken, positions, reads, position.
 
     ``taken`` counts the words that the mix reads from the document over all passes;
     the document at which a source meets its target is read up to there. ``positions``
-    holds the moment of each pass and ``position`` the first; a document that is not
+    and ``reads`` hold moment and words of each pass, ``position`` the first moment; a document that is not
     read, or has no words, has none. Null sources form a source of their own.
     """
     docs = cut_lineage(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
@@ -98,6 +98,7 @@ def curriculum(documents: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_repeats:
         F.aggregate(read, F.lit(0).cast("long"), lambda a, x: a + x).alias("taken"),
         F.transform(begun, lambda at: moment(at / F.col("target"), F.col("ramp_start"), F.col("ramp_end")))
         .alias("positions"),
+        F.filter(read, lambda n: n > 0).alias("reads"),
     ).withColumn("position", F.get("positions", F.lit(0)))
 
 

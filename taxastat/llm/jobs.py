@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxastat.llm.benchmark_leaks import benchmark_leaks
 from taxastat.llm.curriculum import curriculum, training_order
 from taxastat.llm.labels import fold
 from taxastat.llm.line_runs import remove_repeated_lines
+from taxastat.llm.main_text import fit_main_text, main_text
 from taxastat.llm.near_duplicates import near_duplicates
-from taxastat.llm.quality import fit_quality, score_quality
+from taxastat.llm.quality import fit_quality, quality_of
 from taxastat.llm.repeated_passages import remove_repeats
 from taxastat.llm.secret_scan import scan_secrets, span_list
 from taxastat.llm.toxicity import fit_toxicity, score_toxicity
@@ -49,7 +51,7 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; one fold in three is held out of training."""
     documents, held_out = table(spark, root, "documents"), fold(F.col("doc_id"), 3) == 1
     model = fit_quality(documents, table(spark, root, "labels"), usable=~held_out)
-    return score_quality(documents, model).select(
+    return documents.select("doc_id", quality_of(F.col("text"), model).alias("score")).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -74,3 +76,13 @@ def linked_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """Links and group of every embedding among those of its label, and whether it stays."""
     found = linked_vectors(table(spark, root, "embeddings"), threshold=0.93)
     return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def benchmark_leaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that hold benchmark questions, re-parameterised ones included."""
+    return benchmark_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def main_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page without the parts around it."""
+    return main_text(table(spark, root, "pages"), fit_main_text()).withColumn("n_chars", F.length("text").cast("long"))

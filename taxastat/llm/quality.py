@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxastat.llm.labels import training_sample
@@ -78,6 +78,9 @@ class QualityModel:
             out[row:end] = 1 / (1 + np.exp(-(mean + self.bias)))
         return out
 
+    def score_array(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self.score(texts))
+
 
 def sample_features(sample: DataFrame) -> DataFrame:
     """(label, buckets, counts) of each sampled text, computed where the text is read."""
@@ -137,13 +140,6 @@ def fit_quality(documents: DataFrame, labels: DataFrame, usable=None, rows: int
     return train(sample_features(sample).toPandas().sort_values("doc_id", ignore_index=True))
 
 
-def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """(doc_id, score) of every document from its whole text; null and empty texts score too."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(shared.value.score(batch["text"]))],
-                                             ["doc_id", "score"])
-
-    return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+def quality_of(text: Column, model: QualityModel) -> Column:
+    """Score of a whole text; null and empty texts score too."""
+    return F.arrow_udf(model.score_array, "double")(text)

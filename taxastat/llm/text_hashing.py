@@ -51,7 +51,7 @@ def _table(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(base, 1 << max(16, int(n).bit_length()))
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """The polynomial hash of each range [start, end) of ``values``."""
     up, down = _table(base, len(values))
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -88,11 +88,11 @@ class Words:
         if n < size:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         at = np.flatnonzero(rows[: n - size + 1] == rows[size - 1:])
-        return at, _range_hashes(self.hashes, at, at + size, _WORD_BASE)
+        return at, range_hashes(self.hashes, at, at + size, _WORD_BASE)
 
     def whole(self) -> np.ndarray:
         """The hash of each text's whole word sequence."""
-        return _range_hashes(self.hashes, self.first[:-1], self.first[1:], _WORD_BASE)
+        return range_hashes(self.hashes, self.first[:-1], self.first[1:], _WORD_BASE)
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
@@ -105,7 +105,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
-    return Words(data, starts, ends, _range_hashes(data, starts, ends, _BYTE_BASE),
+    return Words(data, starts, ends, range_hashes(data, starts, ends, _BYTE_BASE),
                  np.searchsorted(starts, offsets))
 
 
