@@ -98,8 +98,8 @@ def sample_features(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(count, "doc_id long, label int, buckets binary, counts binary")
 
 
-def train(rows: pd.DataFrame, passes: int = 6, batch: int = 32, rate: float = 20.0, seed: int = 7) -> QualityModel:
-    """Fit table and softmax layer by stochastic gradient descent on (label, buckets, counts).
+def train(rows: pd.DataFrame, steps: int = 750, batch: int = 32, rate: float = 20.0, seed: int = 7) -> QualityModel:
+    """Fit table and softmax layer by ``steps`` steps of gradient descent on (label, buckets, counts).
 
     Without rows of both classes, every text gets the share of label 1 (one half if unlabelled).
     """
@@ -112,8 +112,8 @@ def train(rows: pd.DataFrame, passes: int = 6, batch: int = 32, rate: float = 20
     layer, bias = np.zeros((DIMENSIONS, 2), np.float32), np.log(np.array([1 - share, share], np.float32))
     ids = [np.frombuffer(b, np.int32) for b in rows["buckets"]]
     parts = [np.frombuffer(c, np.float32) / max(1.0, np.frombuffer(c, np.float32).sum()) for c in rows["counts"]]
+    passes, done = max(1, round(steps * batch / len(y))), 0
     steps = passes * -(-len(y) // batch)
-    done = 0
     for _ in range(passes):
         order = rng.permutation(len(y))
         for at in range(0, len(y), batch):
