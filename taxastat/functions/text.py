@@ -39,29 +39,36 @@ def search_label(group: Column | str, scientific: Column | str, common: Column |
     )
 
 
-def _accent_table() -> tuple[str, str]:
-    """Letters whose canonical decomposition is one base letter plus marks, and
-    those base letters, derived from the Unicode database for the Latin ranges."""
-    src, dst = [], []
-    for lo, hi in ((0x00C0, 0x02AF), (0x1E00, 0x1EFF)):
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = "".join(
-                d for d in unicodedata.normalize("NFD", ch) if not unicodedata.category(d).startswith("M")
-            )
-            if base != ch and len(base) == 1:
-                src.append(ch)
-                dst.append(base)
-    return "".join(src), "".join(dst)
-
-
-_ACCENTED, _BASE = _accent_table()
+def _fold_tables() -> tuple[str, str, dict[str, str]]:
+    """From the Unicode database: letters that fold to one other letter once marks and
+    case are gone, those letters, and the letters that fold to several (ß to ss)."""
+    src, dst, longer = [], [], {}
+    for ch in map(chr, range(0x80, 0xD800)):
+        if 0xAC00 <= ord(ch) < 0xD7A4:  # composed Hangul syllables hold no marks
+            continue
+        bare = "".join(d for d in unicodedata.normalize("NFD", ch) if unicodedata.category(d)[0] != "M")
+        folded = unicodedata.normalize("NFD", bare.casefold())
+        folded = "".join(d for d in folded if unicodedata.category(d)[0] != "M")
+        if folded != ch and len(folded) == 1:
+            src.append(ch)
+            dst.append(folded)
+        elif len(folded) > 1:
+            longer[ch] = folded
+    return "".join(src), "".join(dst), longer
+
+
+_ACCENTED, _BASE, _LONGER = _fold_tables()
 
 
 def fold_text(c: Column | str) -> Column:
     """Fold for search: decompose, drop combining marks, fold case, collapse
-    white-space runs to one space and trim the ends. É matches e; Œ stays œ."""
-    unmarked = F.regexp_replace(F.translate(_col(c), _ACCENTED, _BASE), r"\p{M}+", "")
+    white-space runs to one space and trim the ends. É matches e and ß matches ss; Œ stays œ."""
+    text = _col(c)
+    spelled = text
+    for letter, letters in _LONGER.items():
+        spelled = F.replace(spelled, F.lit(letter), F.lit(letters))
+    text = F.when(text.rlike(f"[{''.join(_LONGER)}]"), spelled).otherwise(text)
+    unmarked = F.regexp_replace(F.translate(text, _ACCENTED, _BASE), r"\p{M}+", "")
     spaced = F.regexp_replace(F.lower(unmarked), r"\s+", " ")
     return F.btrim(spaced, F.lit(" "))
 

@@ -3,17 +3,31 @@ tables (``<root>/<name>.parquet``) and returns its result as a DataFrame."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from taxastat.operators import national, regional, taxonomy, territories
+from taxastat.operators import national, regional, releases, taxonomy, territories
 from taxastat.plans import legal_texts as legal
 from taxastat.plans import regional_statuses as region_table
 from taxastat.plans import species_list as species
+from taxastat.session import output_root
 from taxastat.sources.tables import Inputs
 
 
+def _published(spark: SparkSession, root: str, layer: str, table: DataFrame, columns: list[str]) -> DataFrame:
+    """Write a table as its layer and text copy, in the output folder that belongs to the
+    input folder, and return it as stored."""
+    from taxastat.plans.editions import publish_layer
+
+    out = output_root(spark, f"published-{hashlib.sha256(root.encode()).hexdigest()[:16]}")
+    return spark.read.parquet(publish_layer(spark, out, layer, table, columns))
+
+
 def species_list_job(spark: SparkSession, root: str) -> DataFrame:
-    return species.species_list(Inputs(spark, root))
+    """Publish the species list as a layer and a text copy; return the layer."""
+    return _published(spark, root, "species_list", species.species_list(Inputs(spark, root)),
+                      species.SPECIES_LIST_COLUMNS)
 
 
 def species_list_kingdom_job(spark: SparkSession, root: str, kingdom: str = "Plantae") -> DataFrame:
@@ -21,7 +35,9 @@ def species_list_kingdom_job(spark: SparkSession, root: str, kingdom: str = "Pla
 
 
 def regional_statuses_job(spark: SparkSession, root: str) -> DataFrame:
-    return region_table.regional_statuses(Inputs(spark, root))
+    """Publish the regional table as a layer and a text copy; return the layer."""
+    return _published(spark, root, "regional_statuses", region_table.regional_statuses(Inputs(spark, root)),
+                      region_table.REGIONAL_COLUMNS)
 
 
 def regional_statuses_kingdom_job(spark: SparkSession, root: str, kingdom: str = "Plantae") -> DataFrame:
@@ -29,8 +45,28 @@ def regional_statuses_kingdom_job(spark: SparkSession, root: str, kingdom: str =
 
 
 def legal_texts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the legal texts as a layer and a text copy; return the layer."""
+    i = Inputs(spark, root)
+    return _published(spark, root, "legal_texts", legal.legal_texts(i.register, i.territories),
+                      legal.LEGAL_TEXT_COLUMNS)
+
+
+def register_release_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Statuses that the register's current release adds or withdraws."""
+    i = Inputs(spark, root)
+    return releases.register_changes(i.register, i.previous_register, i.name_ids())
+
+
+def red_list_changes_between_releases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Taxa whose national red-list categories differ between the two releases."""
+    i = Inputs(spark, root)
+    return releases.red_list_changes(i.register, i.previous_register, i.name_ids())
+
+
+def regional_taxa_not_listed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Taxa with regional statuses that the species list lacks, with the reason."""
     i = Inputs(spark, root)
-    return legal.legal_texts(i.register, i.territories)
+    return releases.taxa_not_listed(region_table.build_regional_statuses(i), i.taxonomy)
 
 
 def national_protection_job(spark: SparkSession, root: str) -> DataFrame:

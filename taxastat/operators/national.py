@@ -43,8 +43,12 @@ def national_protection(register: DataFrame) -> DataFrame:
     ])
 
 
+def national_red_list_rows(register: DataFrame) -> DataFrame:
+    return national_scope(register, [C.NATIONAL_RED_LIST]).where(_not_bird())
+
+
 def national_red_list(register: DataFrame) -> DataFrame:
-    rows = national_scope(register, [C.NATIONAL_RED_LIST]).where(_not_bird())
+    rows = national_red_list_rows(register)
     return ordered_aggregate(rows, ["CD_REF"], [
         concat_all("CODE_STATUT", "LRN"), concat_nonblank("RQ_STATUT", "LRN_det"),
     ])

@@ -78,15 +78,10 @@ def determinant_species(register: DataFrame, dep: DataFrame) -> DataFrame:
 
 
 def whole_number_id(raw) -> "F.Column":
-    """A text id read as a number: whole values ("123", "123.0", " 123 ") give the
-    integer, anything else ("x", "", "12.5", null) gives null."""
+    """A text id read as a decimal number: whole values ("123", "123.0", " 123 ") give the
+    integer, anything else ("x", "", "12.5", "12d", null) gives null."""
     t = trim_ws(raw)
-    as_double = t.try_cast("double")
-    whole = as_double.isNotNull() & (as_double == F.floor(as_double)) & ~F.isnan(as_double)
-    return (
-        F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
-        .when(whole, as_double.try_cast("bigint"))
-    )
+    return F.when(t.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.regexp_replace(t, r"\..*$", "").try_cast("bigint"))
 
 
 def bird_list_rows(paca: DataFrame, aura: DataFrame, name_ids: DataFrame) -> DataFrame:

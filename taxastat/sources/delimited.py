@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from taxastat.session import cut_lineage
 from taxastat.sources.normalize import trim_ws
+from taxastat.sources.ordinal import file_order
 
 TAXONOMY_SCHEMA = (
     "CD_NOM long, CD_REF long, RANG string, FR string, REGNE string, CLASSE string, ORDRE string, "
@@ -51,7 +52,7 @@ def with_text_ordinal(df: DataFrame, ord_col: str = "ord") -> DataFrame:
     splits = tagged.groupBy("_o_file", "_o_start").agg(
         F.min("_o_mid").alias("_o_first"), F.count(F.lit(1)).alias("_o_n")
     )
-    before = Window.orderBy("_o_file", "_o_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*file_order("_o_file"), "_o_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = F.broadcast(splits.select(
         "_o_file", "_o_start", "_o_first", F.coalesce(F.sum("_o_n").over(before), F.lit(0)).alias("_o_off")
     ))
@@ -65,16 +66,20 @@ def scan_delimited(spark: SparkSession, path: str, schema: str | StructType, sep
                    null_tokens: Sequence[str] = ("null",), trim: bool = True,
                    quote: str | None = '"', multiline: bool = False) -> DataFrame:
     """Read a delimited file with a header, select the schema's columns by name,
-    apply the null tokens and trim, then cast to the declared types."""
+    apply the null tokens and trim, then cast to the declared types.
+
+    Raises ValueError naming the columns that the header lacks.
+    """
     target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.option("header", True).option("sep", sep).option("multiLine", multiline)
     reader = reader.option("quote", quote if quote is not None else "\u0000").option("escape", '"')
     raw = reader.csv(path)
-    present = set(raw.columns)
+    missing = [f.name for f in target.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     cols = {}
     for f in target.fields:
-        c = F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast("string")
-        c = F.coalesce(c, F.lit(""))
+        c = F.coalesce(F.col(f"`{f.name}`"), F.lit(""))
         if trim:
             c = trim_ws(c)
         c = F.when(c.isin(list(null_tokens)), F.lit(None)).otherwise(c)
@@ -84,8 +89,8 @@ def scan_delimited(spark: SparkSession, path: str, schema: str | StructType, sep
 
 
 def scan_taxonomy(spark: SparkSession, path: str) -> DataFrame:
-    """Tab-separated taxonomy; `null` is missing; quotes are ordinary characters."""
-    return scan_delimited(spark, path, TAXONOMY_SCHEMA, "\t", quote=None)
+    """Tab-separated taxonomy; `null` is missing; doubled quotes escape quotes."""
+    return scan_delimited(spark, path, TAXONOMY_SCHEMA, "\t")
 
 
 def scan_statuses(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -96,20 +101,21 @@ def scan_statuses(spark: SparkSession, path: str, multiline: bool = False) -> Da
 def scan_semicolon(spark: SparkSession, path: str, schema: str, null_tokens=("null",), trim: bool = True) -> DataFrame:
     """Semicolon-separated table: territories (missing '' or NA), wetland list
     (NA, untrimmed) or national patches (null, trimmed)."""
-    return scan_delimited(spark, path, schema, ";", null_tokens=null_tokens, trim=trim, quote=None)
+    return scan_delimited(spark, path, schema, ";", null_tokens=null_tokens, trim=trim)
+
+
+def guess_delimiter(spark: SparkSession, path: str, schema: str | StructType = BIRD_LIST_SCHEMA) -> str:
+    """The candidate delimiter that splits the header into most of the expected names."""
+    target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    expected = set(target.names)
 
+    def known(sep: str) -> int:
+        header = spark.read.option("header", True).option("sep", sep).option("escape", '"').csv(path).columns
+        return len(expected & set(header))
 
-def guess_delimiter(spark: SparkSession, path: str, sample_lines: int = 1000) -> str:
-    """The candidate delimiter occurring most often in the header line, checked on a sample."""
-    lines = spark.read.text(path).limit(sample_lines)
-    counts = lines.agg(*[
-        F.sum(F.size(F.split(F.col("value"), "\\" + d if d in "|" else d)) - 1).alias(f"c{i}")
-        for i, d in enumerate(CANDIDATE_DELIMITERS)
-    ]).first()
-    best = max(range(len(CANDIDATE_DELIMITERS)), key=lambda i: counts[f"c{i}"] or 0)
-    return CANDIDATE_DELIMITERS[best]
+    return max(CANDIDATE_DELIMITERS, key=known)
 
 
 def scan_guess_delimiter(spark: SparkSession, path: str, schema: str = BIRD_LIST_SCHEMA) -> DataFrame:
-    """A bird list whose delimiter is not given: guessed from a sample, then a distributed read."""
-    return scan_delimited(spark, path, schema, guess_delimiter(spark, path))
+    """A bird list whose delimiter is not given: told from the header, then a distributed read."""
+    return scan_delimited(spark, path, schema, guess_delimiter(spark, path, schema))

@@ -4,7 +4,7 @@ Concatenating jobs join values "in input order", and Spark keeps no row order
 after a shuffle. Every scan therefore adds ``ord``, the row's 0-based position
 in the stored table, computed from file metadata at the scan:
 ``_metadata.row_index`` within a file plus the number of rows of the files
-before it (files in path order). No global sort or ``row_number()`` is used.
+before it (files by part number). No global sort or ``row_number()`` is used.
 """
 
 from __future__ import annotations
@@ -22,6 +22,13 @@ def read_parquet_ordered(spark: SparkSession, path: str, ord_col: str = "ord") -
     return with_ordinal(df, ord_col)
 
 
+def file_order(path: str) -> list:
+    """Sort keys of the part files of a table: by folder, then by part number, which may
+    have more digits than the names are padded to, then by name."""
+    number = F.regexp_extract(path, r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    return [F.regexp_extract(path, r"^(.*)/", 1), number.asc_nulls_first(), F.col(path)]
+
+
 def with_ordinal(df: DataFrame, ord_col: str = "ord") -> DataFrame:
     """Add the input-order position to a file-based DataFrame straight from its scan."""
     files = df.inputFiles()
@@ -32,7 +39,7 @@ def with_ordinal(df: DataFrame, ord_col: str = "ord") -> DataFrame:
         return located.withColumn(ord_col, F.col("_ord_row")).drop("_ord_file", "_ord_row")
     # One row per file: the number of rows stored before it.
     counts = located.groupBy("_ord_file").agg(F.count(F.lit(1)).alias("_ord_n"))
-    before = Window.orderBy("_ord_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*file_order("_ord_file")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_ord_file", F.coalesce(F.sum("_ord_n").over(before), F.lit(0)).alias("_ord_offset")
     )

@@ -17,6 +17,7 @@ from taxastat.sources.ordinal import read_parquet_ordered
 
 TAXONOMY = "taxref"
 REGISTER = "bdc"
+PREVIOUS_REGISTER = "bdc_previous"
 TERRITORIES = "dep"
 BREEDING = "lrnn"
 WINTERING = "lrnh"
@@ -69,6 +70,11 @@ class Inputs:
     def register(self) -> DataFrame:
         return self._clean(self.raw(REGISTER))
 
+    @cached_property
+    def previous_register(self) -> DataFrame:
+        """The register one release earlier."""
+        return self._clean(self.raw(PREVIOUS_REGISTER))
+
     @cached_property
     def territories(self) -> DataFrame:
         return self._clean(self.raw(TERRITORIES))

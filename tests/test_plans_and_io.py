@@ -179,11 +179,12 @@ def test_text_ordinal_follows_files_and_splits(spark, scratch):
     expected = []
     for part in range(3):
         with open(os.path.join(folder, f"part-{part}.csv"), "w", encoding="utf-8") as f:
-            f.write("CD_NOM,CD_REF,LB_TYPE_STATUT,LB_ADM_TR,CODE_STATUT,RQ_STATUT\n")
+            f.write("CD_NOM,CD_REF,LB_TYPE_STATUT,LB_ADM_TR,CODE_STATUT,RQ_STATUT,LB_NOM,NIVEAU_ADMIN,"
+                    "LABEL_STATUT,FULL_CITATION,DOC_URL,REGNE,CLASSE\n")
             for i in range(200):
                 code = f"{part}-{i}"
                 expected.append(code)
-                f.write(f'{i},{i},"Protection nationale",France,{code},"a ""quoted"", remark"\n')
+                f.write(f'{i},{i},"Protection nationale",France,{code},"a ""quoted"", remark",,,,,,,\n')
     df = delimited.scan_statuses(spark, folder)
     got = [r["CODE_STATUT"] for r in df.orderBy("ord").collect()]
     assert got == expected

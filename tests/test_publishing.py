@@ -75,3 +75,32 @@ def test_consolidation_writes_layers_and_text_copies(spark):
         assert [r[key] for r in records[1:]] == ["NA" if v[key] is None else str(v[key]) for v in rows]
     staged_types = {d.split("=", 1)[1] for d in os.listdir(f"{out}/_inputs/bdc.parquet") if "=" in d}
     assert C.NATIONAL_PROTECTION.replace(" ", "%20") in staged_types or C.NATIONAL_PROTECTION in staged_types
+
+
+def test_publishing_twice_leaves_one_layer_and_one_ordered_text_file(spark):
+    from taxastat import jobs
+
+    root = data_dir("sf0.001")
+    jobs.species_list_job(spark, root)
+    first = jobs.legal_texts_job(spark, root).count()
+    again = jobs.legal_texts_job(spark, root)
+    assert first == again.count() > 0
+    layer = os.path.dirname(again.inputFiles()[0]).removeprefix("file:").replace("//", "/")
+    texts = [f for f in os.listdir(f"{layer}_csv") if f.startswith("part-")]
+    assert len(texts) == 1
+    with open(f"{layer}_csv/{texts[0]}", encoding="utf-8", newline="") as f:
+        records = list(csv.reader(io.StringIO(f.read()), delimiter=";"))
+    built = built_rows(legal_texts(Inputs(spark, root).register, Inputs(spark, root).territories), LEGAL_TEXT_COLUMNS)
+    assert records == [LEGAL_TEXT_COLUMNS, *[["NA" if v is None else v for v in r] for r in built]]
+    assert "species_list" in os.listdir(os.path.dirname(layer))
+
+
+def test_edition_without_taxa_counts_zero(spark, scratch):
+    class NoFungi(Inputs):
+        @property
+        def taxonomy(self):
+            return super().taxonomy.where("REGNE <> 'Fungi'")
+
+    summary = publish_editions(NoFungi(spark, data_dir("sf0.001")), scratch).collect()
+    counts = {(r["edition"], r["layer"]): r["n_rows"] for r in summary}
+    assert counts["fungi", "species_list"] == 0 < counts["full", "species_list"]
