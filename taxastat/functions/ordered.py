@@ -111,19 +111,32 @@ def ordered_aggregate(
     one key; ``None`` aggregates each key in a single step (small inputs only).
     """
     keys = list(keys)
+    if not bucket_rows:
+        part = ordered_parts(df, keys, specs, order_col)
+        return part.selectExpr(*[quoted_name(k) for k in keys], *[_finish_single(i, s) for i, s in enumerate(specs)])
+    ranges = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_rows)).cast("bigint"))
+    return merge_parts(ordered_parts(ranges, [*keys, "_bucket"], specs, order_col), keys, specs)
+
+
+def ordered_parts(df: DataFrame, group: Sequence[str], specs: Sequence[Concat | Flag | RowCount],
+                  order_col: str = "ord") -> DataFrame:
+    """First level: one partial result per ``group``, which names the keys and the input range.
+
+    A source column that feeds several specs is collected once.
+    """
     fields = {order_col: F.col(order_col)}
+    carried: dict[str, str] = {}
+    held = []
     for i, s in enumerate(specs):
         fields[f"f{i}"] = F.lit(True) if s.feed is None else F.coalesce(s.feed, F.lit(False))
+        field = f"v{i}"
         if isinstance(s, Concat):
-            fields[f"v{i}"] = _col(s.value)
+            if isinstance(s.value, str):
+                field = carried.setdefault(s.value, field)
+            fields.setdefault(field, _col(s.value))
+        held.append(field)
     item = F.struct(*[e.alias(n) for n, e in fields.items()])
-
-    level1 = [F.array_sort(F.collect_list(item)).alias("_items")]
-    group1 = keys + (["_bucket"] if bucket_rows else [])
-    src = df
-    if bucket_rows:
-        src = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_rows)).cast("bigint"))
-    part = src.groupBy(*group1).agg(*level1)
+    part = df.groupBy(*group).agg(F.array_sort(F.collect_list(item)).alias("_items"))
 
     # The per-spec array expressions are written as SQL text: one parse per
     # column instead of a client call per lambda and argument.
@@ -134,8 +147,8 @@ def ordered_aggregate(
         if isinstance(s, Concat):
             kept = fed
             if s.skip_blank:
-                kept = f"filter({kept}, x -> x.v{i} is not null and x.v{i} != '')"
-            vals = f"transform({kept}, x -> x.v{i})"
+                kept = f"filter({kept}, x -> x.{held[i]} is not null and x.{held[i]} != '')"
+            vals = f"transform({kept}, x -> x.{held[i]})"
             if s.distinct:
                 partial.append(f"array_distinct({vals}) as p{i}")
             else:
@@ -143,18 +156,19 @@ def ordered_aggregate(
                     f"case when size({vals}) > 0 then array_join({vals}, {sql_literal(s.sep)}, "
                     f"{sql_literal(s.null_as)}) end as p{i}"
                 )
-    part = part.selectExpr(*[quoted_name(k) for k in group1], *partial)
+    return part.selectExpr(*[quoted_name(g) for g in group], *partial)
 
-    if not bucket_rows:
-        return part.selectExpr(*[quoted_name(k) for k in keys], *[_finish_single(i, s) for i, s in enumerate(specs)])
 
+def merge_parts(part: DataFrame, keys: Sequence[str], specs: Sequence[Concat | Flag | RowCount],
+                bucket: str = "_bucket") -> DataFrame:
+    """Second level: the partial results of each key joined in the order of ``bucket``."""
     level2 = []
     for i, s in enumerate(specs):
         level2.append(F.sum(f"n{i}").alias(f"n{i}"))
         if isinstance(s, Concat):
             keep = f"size(p{i}) > 0" if s.distinct else f"p{i} is not null"
             level2.append(F.expr(
-                f"array_sort(collect_list(case when {keep} then named_struct('b', _bucket, 'p', p{i}) end))"
+                f"array_sort(collect_list(case when {keep} then named_struct('b', {bucket}, 'p', p{i}) end))"
             ).alias(f"p{i}"))
     merged = part.groupBy(*keys).agg(*level2)
     return merged.selectExpr(*[quoted_name(k) for k in keys], *[_finish_merged(i, s) for i, s in enumerate(specs)])

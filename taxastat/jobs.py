@@ -15,12 +15,16 @@ from taxastat.session import output_root
 from taxastat.sources.tables import Inputs
 
 
+def _folder_of(spark: SparkSession, kind: str, root: str) -> str:
+    """The output folder that belongs to an input folder: the same in every run."""
+    return output_root(spark, f"{kind}-{hashlib.sha256(root.encode()).hexdigest()[:16]}")
+
+
 def _published(spark: SparkSession, root: str, layer: str, table: DataFrame, columns: list[str]) -> DataFrame:
-    """Write a table as its layer and text copy, in the output folder that belongs to the
-    input folder, and return it as stored."""
+    """Write a table as its layer and text copy and return it as stored."""
     from taxastat.plans.editions import publish_layer
 
-    out = output_root(spark, f"published-{hashlib.sha256(root.encode()).hexdigest()[:16]}")
+    out = _folder_of(spark, "published", root)
     return spark.read.parquet(publish_layer(spark, out, layer, table, columns))
 
 
@@ -482,30 +486,24 @@ def consolidate_all_job(spark: SparkSession, root: str) -> DataFrame:
     return consolidate_all(Inputs(spark, root), output_root(spark, f"consolidation-{uuid.uuid4().hex}"))
 
 
-def _stream_run(spark: SparkSession, name: str):
-    import uuid
-
-    from taxastat.session import output_root
-
-    base = output_root(spark, f"{name}-{uuid.uuid4().hex}")
-    return f"{base}/table", f"{base}/checkpoint"
-
-
 def streaming_national_protection_job(spark: SparkSession, root: str) -> DataFrame:
+    """National protection kept from the register as a stream; a later run takes up new files only."""
     from taxastat.sources.tables import REGISTER, table_path
     from taxastat.streaming import register_stream as rs
 
-    out, ck = _stream_run(spark, "national_protection_stream")
+    out = _folder_of(spark, "national_protection_stream", root)
     source = table_path(root, "{" + REGISTER + "}")
-    rs.national_protection_stream(spark, source, out, ck).awaitTermination()
-    return rs.current_table(spark, out, ["CD_REF"])
+    rs.national_protection_stream(spark, source, out, f"{out}/checkpoint").awaitTermination()
+    return rs.current_table(spark, out, rs.NATIONAL_PROTECTION)
 
 
 def streaming_determinant_species_job(spark: SparkSession, root: str) -> DataFrame:
+    """Determinant species kept from the register as a stream; a later run takes up new files only."""
     from taxastat.sources.tables import REGISTER, table_path
     from taxastat.streaming import register_stream as rs
 
-    out, ck = _stream_run(spark, "determinant_species_stream")
+    out = _folder_of(spark, "determinant_species_stream", root)
     source = table_path(root, "{" + REGISTER + "}")
-    rs.determinant_species_stream(spark, source, Inputs(spark, root).territories, out, ck).awaitTermination()
-    return rs.current_table(spark, out, ["REGION", "CD_REF"])
+    rs.determinant_species_stream(
+        spark, source, Inputs(spark, root).territories, out, f"{out}/checkpoint").awaitTermination()
+    return rs.current_table(spark, out, rs.DETERMINANT_SPECIES)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from taxastat.session import cut_lineage
 from taxastat.sources.normalize import trim_ws
-from taxastat.sources.ordinal import file_order
+from taxastat.sources.ordinal import file_place
 
 TAXONOMY_SCHEMA = (
     "CD_NOM long, CD_REF long, RANG string, FR string, REGNE string, CLASSE string, ORDRE string, "
@@ -52,7 +52,7 @@ def with_text_ordinal(df: DataFrame, ord_col: str = "ord") -> DataFrame:
     splits = tagged.groupBy("_o_file", "_o_start").agg(
         F.min("_o_mid").alias("_o_first"), F.count(F.lit(1)).alias("_o_n")
     )
-    before = Window.orderBy(*file_order("_o_file"), "_o_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*file_place("_o_file"), "_o_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = F.broadcast(splits.select(
         "_o_file", "_o_start", "_o_first", F.coalesce(F.sum("_o_n").over(before), F.lit(0)).alias("_o_off")
     ))

@@ -22,11 +22,12 @@ def read_parquet_ordered(spark: SparkSession, path: str, ord_col: str = "ord") -
     return with_ordinal(df, ord_col)
 
 
-def file_order(path: str) -> list:
-    """Sort keys of the part files of a table: by folder, then by part number, which may
-    have more digits than the names are padded to, then by name."""
+def file_place(path: str) -> list:
+    """The place of a part file in its table: folder, then part number, which may have more
+    digits than the names are padded to (-1 if there is none), then name."""
     number = F.regexp_extract(path, r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
-    return [F.regexp_extract(path, r"^(.*)/", 1), number.asc_nulls_first(), F.col(path)]
+    return [F.regexp_extract(path, r"^(.*)/", 1).alias("folder"), F.coalesce(number, F.lit(-1)).alias("number"),
+            F.col(path).alias("file")]
 
 
 def with_ordinal(df: DataFrame, ord_col: str = "ord") -> DataFrame:
@@ -39,7 +40,7 @@ def with_ordinal(df: DataFrame, ord_col: str = "ord") -> DataFrame:
         return located.withColumn(ord_col, F.col("_ord_row")).drop("_ord_file", "_ord_row")
     # One row per file: the number of rows stored before it.
     counts = located.groupBy("_ord_file").agg(F.count(F.lit(1)).alias("_ord_n"))
-    before = Window.orderBy(*file_order("_ord_file")).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*file_place("_ord_file")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_ord_file", F.coalesce(F.sum("_ord_n").over(before), F.lit(0)).alias("_ord_offset")
     )

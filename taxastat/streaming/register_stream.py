@@ -1,135 +1,112 @@
 """Register rows arriving as a stream of Parquet files.
 
-Arrival order is (file modification time, file path, row index in the file):
-files arrive in order and rows keep their order inside a file, so the ordered
-concatenations do not depend on how many files each micro-batch takes.
-
-State lives in the streaming aggregation (restored from the checkpoint after a
-stop). Each micro-batch writes the rows it changed to ``changes/batch_id=N``,
-replacing that one partition, so a batch re-run after a failure rewrites its
-own output instead of appending twice. The current table is the latest version
-of every key across batches.
+Rows are ordered as in a batch read of the same files: by part number, then by row. The
+order of arrival and the number of files in a micro-batch therefore don't matter.
+
+The stream itself holds no state. Each micro-batch writes a partial result per key, file
+and range of rows to ``parts``, and then rebuilds the slices of ``table`` that hold the
+keys it met. Both writes replace only their own partitions, so a batch that is run again
+after a stop leaves the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxastat import config as C
+from taxastat.functions.ordered import (
+    Concat,
+    Flag,
+    concat_all,
+    concat_distinct_nonblank,
+    concat_nonblank,
+    merge_parts,
+    ordered_parts,
+)
 from taxastat.functions.sizing import broadcast_if_bounded
 from taxastat.operators.territories import territory_bridge, territory_hierarchy
 from taxastat.sources.normalize import trim_text
+from taxastat.sources.ordinal import file_place
+
+# Parts and table are stored in this many slices by key; a batch rebuilds only the slices it reaches.
+SLICES = 16
+
+
+@dataclass(frozen=True)
+class StatusTable:
+    """A status table that a stream keeps up to date: its keys, their types and its columns."""
+
+    keys: Sequence[str]
+    specs: Sequence[Concat | Flag]
+    schema: str
+
+
+NATIONAL_PROTECTION = StatusTable(
+    ["CD_REF"], [concat_all("CODE_STATUT", "PN"), concat_nonblank("RQ_STATUT", "PN_det")],
+    "CD_REF bigint, PN string, PN_det string")
+DETERMINANT_SPECIES = StatusTable(
+    ["REGION", "CD_REF"], [Flag("ZNIEFF"), concat_distinct_nonblank("RQ_STATUT", "ZNIEFF_det")],
+    "REGION string, CD_REF bigint, ZNIEFF string, ZNIEFF_det string")
 
 
 def register_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files at ``source`` (a folder or a file pattern), trimmed,
-    with the arrival key ``arrival``."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    """Stream the Parquet files at ``source`` (a folder or a file pattern), trimmed, with
+    each row's place in the input: its row number ``ord`` in a range ``_bucket`` of a file."""
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source)
-    arrival = F.struct(
-        F.col("_metadata.file_modification_time").alias("t"),
-        F.col("_metadata.file_path").alias("f"),
-        F.col("_metadata.row_index").alias("r"),
-    )
-    return trim_text(rows.withColumn("arrival", arrival))
-
+    row = F.col("_metadata.row_index")
+    bucket = F.struct(*file_place("_metadata.file_path"), F.floor(row / C.ORDERED_BUCKET_ROWS).alias("range"))
+    return trim_text(reader.parquet(source).withColumns({"ord": row, "_bucket": bucket}))
 
-def _ordered(items: str, field: str, sep: str, null_as: str | None = "NA", distinct: bool = False) -> Column:
-    values = F.transform(F.array_sort(F.col(items)), lambda x: x[field])
-    if distinct:
-        values = F.array_distinct(values)
-    return F.array_join(values, sep, null_as) if null_as is not None else F.array_join(values, sep)
 
+def _merge_batches(table: StatusTable, out_root: str):
+    """The work on one micro-batch: store its partial results, then rebuild the slices they reach."""
+    parts_path, table_path = f"{out_root.rstrip('/')}/parts", f"{out_root.rstrip('/')}/table"
 
-def _item(*fields: str) -> Column:
-    return F.struct(F.col("arrival").alias("a"), *[F.col(f).alias(f) for f in fields])
+    def replace(df: DataFrame, path: str, *by: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        part = ordered_parts(rows, [*table.keys, "_bucket"], table.specs).withColumns({
+            "batch": F.lit(batch_id).cast("bigint"),
+            "slice": F.pmod(F.xxhash64(*table.keys), F.lit(SLICES)).cast("int")})
+        replace(part, parts_path, "batch", "slice")
+        stored = spark.read.schema(part.schema).parquet(parts_path)
+        reached = [r["slice"] for r in stored.where(F.col("batch") == batch_id).select("slice").distinct().collect()]
+        merged = merge_parts(stored.where(F.col("slice").isin(reached)), ["slice", *table.keys], table.specs)
+        replace(merged, table_path, "slice")
 
-def _nonblank(c: str) -> Column:
-    return F.col(c).isNotNull() & (F.col(c) != F.lit(""))
+    return merge
 
 
-def national_protection_updates(stream: DataFrame) -> DataFrame:
-    rows = stream.where(
-        (F.col("LB_TYPE_STATUT") == F.lit(C.NATIONAL_PROTECTION)) & F.col("LB_ADM_TR").isin(C.NATIONAL_TERRITORIES)
-    )
-    agg = rows.groupBy("CD_REF").agg(
-        F.collect_list(_item("CODE_STATUT")).alias("_codes"),
-        F.collect_list(F.when(_nonblank("RQ_STATUT"), _item("RQ_STATUT"))).alias("_remarks"),
-    )
-    return agg.select(
-        "CD_REF",
-        _ordered("_codes", "CODE_STATUT", ", ").alias("PN"),
-        _ordered("_remarks", "RQ_STATUT", ", ", None).alias("PN_det"),
-    )
+def _start(rows: DataFrame, table: StatusTable, out_root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(_merge_batches(table, out_root)).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def determinant_species_updates(stream: DataFrame, dep: DataFrame) -> DataFrame:
-    bridge = broadcast_if_bounded(territory_bridge(territory_hierarchy(dep)).select("REGION", "territory"), dep, 3)
-    rows = stream.where(F.col("LB_TYPE_STATUT") == F.lit(C.DETERMINANT))
-    rows = rows.join(bridge, rows.LB_ADM_TR == bridge.territory)
-    agg = rows.groupBy("REGION", "CD_REF").agg(
-        F.collect_list(F.when(_nonblank("RQ_STATUT"), _item("RQ_STATUT"))).alias("_remarks")
-    )
-    return agg.select(
-        "REGION", "CD_REF", F.lit(C.YES).alias("ZNIEFF"),
-        _ordered("_remarks", "RQ_STATUT", " ; ", None, distinct=True).alias("ZNIEFF_det"),
-    )
-
-
-def changes_path(out_root: str) -> str:
-    return f"{out_root.rstrip('/')}/changes"
-
-
-def _write_changes(out_root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(changes_path(out_root))
-        )
-    return write
-
-
-def start_updates(updates: DataFrame, out_root: str, checkpoint: str, available_now: bool = True,
-                  processing_time: str | None = None) -> StreamingQuery:
-    """Run the aggregation in update mode, writing each batch's changed keys."""
-    writer = (
-        updates.writeStream.outputMode("update").foreachBatch(_write_changes(out_root))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def current_table(spark: SparkSession, out_root: str, keys: Sequence[str]) -> DataFrame:
-    """The latest version of every key across the written batches."""
-    changes = spark.read.parquet(changes_path(out_root))
-    values = [c for c in changes.columns if c not in set(keys) | {"batch_id"}]
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        changes.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1).select(*keys, *values)
-    )
+def current_table(spark: SparkSession, out_root: str, table: StatusTable) -> DataFrame:
+    """The table as of the last finished micro-batch; empty if no row has matched yet."""
+    stored = spark.read.schema(f"{table.schema}, slice int").parquet(f"{out_root.rstrip('/')}/table")
+    return stored.drop("slice")
 
 
 def national_protection_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    updates = national_protection_updates(register_stream(spark, source, max_files_per_trigger))
-    return start_updates(updates, out_root, checkpoint, available_now)
+    rows = register_stream(spark, source, max_files_per_trigger).where(
+        (F.col("LB_TYPE_STATUT") == F.lit(C.NATIONAL_PROTECTION)) & F.col("LB_ADM_TR").isin(C.NATIONAL_TERRITORIES))
+    return _start(rows, NATIONAL_PROTECTION, out_root, checkpoint, available_now)
 
 
 def determinant_species_stream(spark: SparkSession, source: str, dep: DataFrame, out_root: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    updates = determinant_species_updates(register_stream(spark, source, max_files_per_trigger), dep)
-    return start_updates(updates, out_root, checkpoint, available_now)
+    bridge = broadcast_if_bounded(territory_bridge(territory_hierarchy(dep)).select("REGION", "territory"), dep, 3)
+    rows = register_stream(spark, source, max_files_per_trigger).where(F.col("LB_TYPE_STATUT") == F.lit(C.DETERMINANT))
+    rows = rows.join(bridge, rows.LB_ADM_TR == bridge.territory)
+    return _start(rows, DETERMINANT_SPECIES, out_root, checkpoint, available_now)

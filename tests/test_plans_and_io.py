@@ -6,6 +6,7 @@ Ids, names and codes in hand-built rows are made up for the tests.
 
 import os
 import re
+import shutil
 from collections import Counter
 
 import pytest
@@ -136,25 +137,52 @@ def test_stream_equals_batch_determinant_species(spark):
     assert _rows(streamed) == _rows(batch)
 
 
-def test_stream_in_many_batches_equals_batch(spark, scratch):
+def _write_parts(spark, source, numbers, rows_of):
+    """One Parquet file per number, written in the given order and named by its number."""
+    for n in numbers:
+        folder = f"{source}-{n}"
+        make_inputs(spark, bdc=rows_of(n)).frames["bdc"].drop("ord").coalesce(1).write.parquet(folder)
+        [name] = [f for f in os.listdir(folder) if f.startswith("part-")]
+        os.makedirs(source, exist_ok=True)
+        shutil.copy(os.path.join(folder, name), os.path.join(source, f"part-{n:05d}.parquet"))
+
+
+def test_stream_goes_on_after_a_stop_and_keeps_the_order_of_the_files(spark, scratch):
+    from taxastat.operators.national import national_protection
+    from taxastat.sources.normalize import trim_text
+    from taxastat.sources.ordinal import read_parquet_ordered
     from taxastat.streaming import register_stream as rs
 
-    rows = [status(i % 3, C.NATIONAL_PROTECTION, "France", f"c{i}", remark=("" if i % 4 else f"r{i}"))
-            for i in range(30)]
-    inputs = make_inputs(spark, bdc=rows)
-    source = os.path.join(scratch, "register")
-    register = inputs.frames["bdc"].drop("ord")
-    # Five files written one after the other, each holding the next six rows.
-    for part in range(5):
-        chunk = spark.createDataFrame(rows[part * 6:(part + 1) * 6], register.schema)
-        chunk.coalesce(1).write.mode("append").parquet(source)
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    rs.national_protection_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
-    got = {r["CD_REF"]: (r["PN"], r["PN_det"]) for r in rs.current_table(spark, out, ["CD_REF"]).collect()}
-    for key in range(3):
-        mine = [r for r in rows if r[0] == key]
-        remarks = [r[8] for r in mine if r[8]]
-        assert got[key] == (", ".join(r[6] for r in mine), ", ".join(remarks))
+    def rows_of(n):
+        return [status(i % 3, C.NATIONAL_PROTECTION, "France", f"c{n}-{i}", remark=("" if i % 4 else f"r{n}-{i}"))
+                for i in range(6)]
+
+    source, out, ck = (os.path.join(scratch, name) for name in ("register", "out", "ck"))
+
+    def run():
+        rs.national_protection_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
+        return _rows(rs.current_table(spark, out, rs.NATIONAL_PROTECTION))
+
+    # Later files come first by name, and numbers outgrow their padding.
+    for numbers in ([4, 100000], [10001, 2], []):
+        _write_parts(spark, source, numbers, rows_of)
+        assert run() == _rows(national_protection(trim_text(read_parquet_ordered(spark, source))))
+
+
+def test_stream_without_matching_rows_gives_an_empty_table(spark, scratch):
+    from taxastat.streaming import register_stream as rs
+
+    source, out = os.path.join(scratch, "register"), os.path.join(scratch, "out")
+    _write_parts(spark, source, [0], lambda n: [status(1, C.REGIONAL_PROTECTION, "Nord", "A")])
+    rs.national_protection_stream(spark, source, out, os.path.join(scratch, "ck")).awaitTermination()
+    table = rs.current_table(spark, out, rs.NATIONAL_PROTECTION)
+    assert table.columns == ["CD_REF", "PN", "PN_det"] and table.count() == 0
+
+
+def test_text_shared_by_columns_is_collected_once(spark):
+    plan = executed_plan(jobs.species_list_kingdom_job(spark, data_dir("sf0.001")))
+    lists = re.findall(r"collect_list\(struct\(ord.*", plan)
+    assert lists and all(len(re.findall(r"\bremark#\d+", text.split(", 0, 0)")[0])) <= 1 for text in lists)
 
 
 def test_semicolon_file_round_trip_keeps_empty_and_missing_apart(spark, scratch):
