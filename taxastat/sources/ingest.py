@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxastat.operators.regional import whole_number_id
+from taxastat.sources import delimited
 from taxastat.sources.normalize import trim_text
 from taxastat.sources.sinks import replace_layer
-from taxastat.sources.tables import BIRD_LIST_VALUES, REGISTER_COLUMNS, Inputs
+from taxastat.sources.tables import (
+    AURA_BIRDS, BIRD_LIST_VALUES, BREEDING, PACA_BIRDS, PASSAGE, REGISTER, REGISTER_COLUMNS, TABLES, TAXONOMY,
+    TERRITORIES, WETLAND, WINTERING, Inputs,
+)
 
 
 def _blank(c: str):
@@ -63,8 +67,28 @@ def write_paca_ingest(inputs: Inputs, out_root: str) -> dict[str, str]:
     }
 
 
-def ingest_all(spark: SparkSession, root: str, out_root: str) -> dict[str, str]:
-    inputs = Inputs(spark, root)
-    paths = write_register_ingest(inputs, out_root)
-    paths.update(write_paca_ingest(inputs, out_root))
-    return paths
+def ingest_text_exports(spark: SparkSession, files: dict[str, str], out_root: str) -> str:
+    """Read the nine text exports and write them as the tables that :class:`Inputs` loads.
+
+    ``files`` gives the path of each export by table name. Rows keep their order. Register
+    remarks may hold line breaks, so each of its files is read by one task: deliver a
+    large register in many files.
+    """
+    def patch(path: str) -> DataFrame:
+        return delimited.scan_semicolon(spark, path, delimited.NATIONAL_PATCH_SCHEMA)
+
+    scans = {
+        TAXONOMY: lambda path: delimited.scan_taxonomy(spark, path),
+        REGISTER: lambda path: delimited.scan_statuses(spark, path, multiline=True),
+        TERRITORIES: lambda path: delimited.scan_semicolon(
+            spark, path, delimited.TERRITORY_SCHEMA, null_tokens=("", "NA")),
+        BREEDING: patch, WINTERING: patch, PASSAGE: patch,
+        WETLAND: lambda path: delimited.scan_semicolon(
+            spark, path, delimited.WETLAND_SCHEMA, null_tokens=("NA",), trim=False),
+        PACA_BIRDS: lambda path: delimited.scan_guess_delimiter(spark, path),
+        AURA_BIRDS: lambda path: delimited.scan_semicolon(spark, path, delimited.BIRD_LIST_SCHEMA).withColumn(
+            "CD_NOM", F.col("CD_NOM").try_cast("bigint")),
+    }
+    for name in TABLES:
+        replace_layer(scans[name](files[name]).orderBy("ord").drop("ord"), out_root, f"{name}.parquet")
+    return out_root

@@ -104,3 +104,8 @@ def test_edition_without_taxa_counts_zero(spark, scratch):
     summary = publish_editions(NoFungi(spark, data_dir("sf0.001")), scratch).collect()
     counts = {(r["edition"], r["layer"]): r["n_rows"] for r in summary}
     assert counts["fungi", "species_list"] == 0 < counts["full", "species_list"]
+    for edition, layer in counts:
+        folder = f"{scratch}/{layer}_csv/edition={edition}"
+        [name] = [f for f in os.listdir(folder) if f.startswith("part-")]
+        with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
+            assert len(list(csv.reader(io.StringIO(f.read()), delimiter=";"))) == 1 + counts[edition, layer]
