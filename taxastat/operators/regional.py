@@ -78,10 +78,10 @@ def determinant_species(register: DataFrame, dep: DataFrame) -> DataFrame:
 
 
 def whole_number_id(raw) -> "F.Column":
-    """A text id read as a decimal number: whole values ("123", "123.0", " 123 ") give the
-    integer, anything else ("x", "", "12.5", "12d", null) gives null."""
-    t = trim_ws(raw)
-    return F.when(t.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.regexp_replace(t, r"\..*$", "").try_cast("bigint"))
+    """A text id read as a decimal number: whole values ("123", "123.0", " 123 ", "1e+05") give
+    the integer, anything else ("x", "", "12.5", "12d", null) gives null."""
+    number = trim_ws(raw).try_cast("decimal(38,18)")
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 
 def bird_list_rows(paca: DataFrame, aura: DataFrame, name_ids: DataFrame) -> DataFrame:

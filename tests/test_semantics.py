@@ -286,10 +286,11 @@ def test_published_tables_hold_no_empty_strings(spark):
 
 
 def test_whole_number_ids(spark):
-    values = ["123", "123.0", " 123 ", "1e+05", "x", "", "12.5", None, "à compléter", "-4"]
+    values = ["123", "123.0", " 123 ", "1e+05", "x", "", "12.5", None, "à compléter", "-4",
+              "12d", "0x1p3", "9007199254740993.0", "99999999999999999999"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(regional.whole_number_id(F.col("v"))).collect()]
-    assert got == [123, 123, 123, 100000, None, None, None, None, None, -4]
+    assert got == [123, 123, 123, 100000, None, None, None, None, None, -4, None, None, 9007199254740993, None]
 
 
 def test_csv_keeps_na_code_apart_from_missing_value(spark):
