@@ -100,8 +100,9 @@ def similar(hashes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
     both = np.zeros((n, n), np.float32)
-    width = max(1, 8_000_000 // n)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min(columns, 8_000_000 // n))
+    for start in range(0, columns, width):
         a, b = np.searchsorted(column, [start, start + width])
         part = np.zeros((n, width), np.float32)
         part[rows[a:b], column[a:b] - start] = 1
