@@ -284,8 +284,8 @@ def category_dictionary_job(spark: SparkSession, root: str) -> DataFrame:
 
     i = Inputs(spark, root)
     return reports.category_dictionary({
-        "Groupe": species.build_species_list(i).select("Groupe"),
-        "REGION": region_table.regional_statuses(i, ordered=False).select("REGION"),
+        "Groupe": taxonomy.published_taxa(i.taxonomy),
+        "REGION": region_table.regions_with_statuses(i),
     })
 
 
