@@ -6,6 +6,9 @@ same fingerprint both times, so only fingerprints that occur at more than one pl
 need a closer look. From there matches are extended to both sides: every window that
 holds such a fingerprint is compared in full, and overlapping repeated windows join
 into runs of any length. The first occurrence stays, later ones are deleted.
+
+A long line is a passage by itself: it is a window of its own too, with its hash as
+fingerprint, so it also goes where its neighbours differ or where it has none.
 """
 
 from __future__ import annotations
@@ -17,10 +20,14 @@ from taxastat.session import cut_lineage
 
 #: Shortest run, in lines, that counts as repeated.
 RUN = 2
+#: A line with so many words, or characters where words aren't spaced, is a run by itself.
+LONG_WORDS = 20
+LONG_CHARS = 200
 
 
 def line_windows(documents: DataFrame, run: int) -> DataFrame:
-    """(doc_id, lines, mark, mark_at, hash): every window of ``run`` lines that aren't blank.
+    """(doc_id, lines, mark, mark_at, hash): every window of ``run`` lines that aren't blank,
+    and every long line.
 
     ``lines`` holds their numbers in the text, ``mark`` the smallest line hash among
     them and ``mark_at`` its line; ``hash`` stands for the whole window. White space at
@@ -28,11 +35,14 @@ def line_windows(documents: DataFrame, run: int) -> DataFrame:
     """
     split = F.transform(F.split("text", "\n", -1), lambda line, at: F.struct(
         F.btrim(line, F.lit(" \t\r\x0b\x0c")).alias("line"), at.alias("at")))
+    long = lambda line: (F.length(line) >= LONG_CHARS) | (F.size(F.split(line, r"\s+")) >= LONG_WORDS)
     hashed = F.transform(F.filter(split, lambda s: s["line"] != ""), lambda s: F.struct(
-        F.xxhash64(s["line"]).alias("hash"), s["at"].alias("at")))
-    listed = documents.select("doc_id", hashed.alias("hashed")).where(F.size("hashed") >= run)
-    starts = F.sequence(F.lit(1), F.size("hashed") - run + 1)
-    window = listed.select("doc_id", F.explode(F.transform(starts, lambda i: F.slice("hashed", i, F.lit(run)))).alias("w"))
+        F.xxhash64(s["line"]).alias("hash"), s["at"].alias("at"), long(s["line"]).alias("long")))
+    listed = documents.select("doc_id", hashed.alias("hashed"))
+    alone = F.transform(F.filter("hashed", lambda s: s["long"]), lambda s: F.array(s))
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("hashed") - run + 1)), lambda i: i + run - 1 <= F.size("hashed"))
+    runs = F.transform(starts, lambda i: F.slice("hashed", i, F.lit(run)))
+    window = listed.select("doc_id", F.explode(F.concat(runs, alone) if run > 1 else runs).alias("w"))
     return window.select(
         "doc_id", F.col("w.at").alias("lines"), F.array_min("w").alias("least"), F.xxhash64(F.col("w.hash")).alias("hash"),
     ).select("doc_id", "lines", F.col("least.hash").alias("mark"), F.col("least.at").alias("mark_at"), "hash")
@@ -44,18 +54,18 @@ def repeated_lines(documents: DataFrame, run: int = RUN) -> DataFrame:
     place = F.struct("doc_id", "mark_at")
     marks = windows.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("mark")
     near = windows.join(marks, "mark", "left_semi")
-    start = F.struct("doc_id", F.col("lines")[0].alias("start"))
+    start = F.struct("doc_id", F.col("lines")[0].alias("start"), F.element_at("lines", -1).alias("end"))
     first = near.groupBy("hash").agg(F.min(start).alias("first"), F.max(start).alias("last")).where("first <> last")
     later = near.join(first.select("hash", "first"), "hash").where(
-        (F.col("first.doc_id") < F.col("doc_id")) | (F.col("first.start") + run <= F.col("lines")[0]))
+        (F.col("first.doc_id") < F.col("doc_id")) | (F.col("first.end") < F.col("lines")[0]))
     return later.select("doc_id", F.explode("lines").alias("line")).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
 
 
 def remove_repeated_lines(documents: DataFrame, run: int = RUN) -> DataFrame:
-    """The documents, all columns and rows, without runs of ``run`` or more lines seen earlier.
+    """The documents, all columns and rows, without long lines and runs of ``run`` or more lines seen earlier.
 
     Earlier means a smaller doc_id, or further up in the same text without overlap.
-    Blank lines neither count nor go. Texts without repeated runs stay as they are,
+    Blank lines neither count nor go. Texts without repeats stay as they are,
     null and empty ones included. Rows that share a doc_id are treated alike.
     """
     gone = repeated_lines(documents, run).toDF("gone_id", "gone_lines")

@@ -65,6 +65,14 @@ def test_repeated_lines(documents):
     assert got == {1: "a\nb\nc", 2: "x\n\ny", 3: "a\nz\nb", 4: "q\nq", 5: None, 6: "", 7: ""}
 
 
+def test_repeated_long_lines(documents):
+    long, wide = " ".join(f"w{k}" for k in range(20)), "é" * 200
+    given = {1: f"a\n{long}\nb", 2: f"c\n {long}\nd\n{wide}", 3: long, 4: wide, 5: f"{long} x\n{long} x", 6: long[:-4], 7: long[:-4],
+             8: "q\n\nq\nq"}
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(given)).collect()}
+    assert got == given | {2: f"c\nd\n{wide}", 3: "", 4: "", 5: f"{long} x"}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(5, k) for k in range(6, 40)] + [(7, 7), (200, 201), (201, 200)]
     got = {r[0]: r[1] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
