@@ -24,7 +24,7 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_KEY = "[0-9a-f]{24,}"
 #: A token that may hold a key of another form; it needs letters and digits.
-ENCODED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{24,}={0,2}"
+ENCODED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{24,}={0,2}"
 ANY = f"{ASSIGNMENT}|(?-i:{ACCESS_KEY}|{HEX_KEY}|{ENCODED})"
 KINDS = ("assign", "access", "hex", "random")
 

@@ -25,9 +25,11 @@ def test_secrets(documents):
     # The credentials below are made up for this test.
     random_key = "q7Rz1XbT9mKe4WvY2sLp8NcA6hJd3GfU"
     given = {1: f"é password=abcdef1 x {random_key}", 2: "AKIA" + "B2" * 8 + " " + "0a" * 12, 3: "token: abc", 4: None, 5: "",
-             6: "secret=token: abcdefgh", 7: "Donaudampfschifffahrtsgesellschaft2 " + "z" * 33 + "1"}
+             6: "secret=token: abcdefgh", 7: "Donaudampfschifffahrtsgesellschaft2 " + "z" * 33 + "1",
+             8: f"AWS_SECRET_ACCESS_KEY={random_key}", 9: f"https://host/a?sig={random_key}&x=1"}
     got = {r[0]: r[1] for r in scan_secrets(documents(given)).select("doc_id", span_list(F.col("spans"))).collect()}
-    assert got == {1: "assign:2:18,random:21:53", 2: "access:0:20,hex:21:45", 3: "", 4: "", 5: "", 6: "", 7: ""}
+    assert got == {1: "assign:2:18,random:21:53", 2: "access:0:20,hex:21:45", 3: "", 4: "", 5: "", 6: "", 7: "",
+                   8: "random:22:54", 9: "random:19:51"}
 
 
 def test_quality_and_toxicity_on_held_out_rows(spark, documents):
