@@ -5,6 +5,10 @@ words lose case and punctuation. Every window of template words of the benchmark
 looked up by its hash in every whole text. A document leaks a question if it holds
 most of the question's windows and the placeholders are filled consistently: the same
 value in the question always stands for the same value in the document.
+
+A document can hold a question several times with different values, so each occurrence
+is judged by itself. Windows of one occurrence lie equally far from their place in the
+question, or nearly so where words were added or left out.
 """
 
 from __future__ import annotations
@@ -113,16 +117,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WIND
                     consistency: float = 0.8) -> DataFrame:
     """(doc_id, item_id, share, same_values) of every question that a document leaks.
 
-    ``share`` is the part of the question's distinct windows found in the document and
-    ``same_values`` whether all placeholders hold the question's own values. Questions
+    ``share`` is the part of the question's distinct windows found in its fullest
+    occurrence and ``same_values`` whether all placeholders hold the question's own values
+    there. Windows spread over the whole document count as an occurrence too. Questions
     with fewer words than a window can't be told from ordinary text and are not
     reported; nor are null texts. Equal questions are all reported. The benchmark is
     taken in blocks of bounded size, so it may be of any length.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").alias("id"), "text")
     asked = cut_lineage(template_windows(items, size)).toDF("item_id", "item_at", "window", "item_slots")
-    totals = asked.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
-    asked = cut_lineage(asked.drop("item_at").join(totals, "item_id"))
+    totals = asked.groupBy("item_id").agg(
+        F.countDistinct("window").alias("windows"), (F.max("item_at") + size).alias("length"))
+    asked = cut_lineage(asked.join(totals, "item_id"))
     blocks = 1 + asked.count() // WINDOWS_PER_BLOCK
     texts, found = documents.select(F.col("doc_id").alias("id"), "text"), None
     for block in range(blocks):
@@ -133,11 +139,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WIND
         met = template_windows(texts, size, wanted).withColumnRenamed("id", "doc_id").join(F.broadcast(part), "window")
         found = met if found is None else found.union(met)
     pairs = F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("given"))
-    grouped = found.withColumn("pairs", pairs).groupBy("doc_id", "item_id").agg(
+    # Where the question would begin: exactly, within two overlapping ranges of its length, and anywhere.
+    begin = F.col("at") - F.col("item_at")
+    near = [F.floor(begin / F.col("length") + shift) for shift in (0.0, 0.5)]
+    places = F.array(*[F.struct(F.lit(way).alias("way"), place.cast("long").alias("place"))
+                       for way, place in enumerate([begin, *near, F.lit(0)])])
+    grouped = found.select("doc_id", "item_id", "windows", "window", pairs.alias("pairs"), F.explode(places).alias("place")).groupBy(
+        "doc_id", "item_id", "place").agg(
         F.any_value("windows").alias("windows"), F.countDistinct("window").alias("met"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
     kinds = F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
     same = F.forall("pairs", lambda p: p["asked"].eqNullSafe(p["given"]))
+    fullest = F.max(F.struct((F.col("met") / F.col("windows")).alias("share"), same.alias("same_values")))
     return grouped.where(
-        (F.col("met") >= share * F.col("windows")) & (same | (kinds >= consistency * F.size("pairs")))).select(
-        "doc_id", "item_id", (F.col("met") / F.col("windows")).alias("share"), same.alias("same_values"))
+        (F.col("met") >= share * F.col("windows")) & (same | (kinds >= consistency * F.size("pairs")))).groupBy(
+        "doc_id", "item_id").agg(fullest.alias("fullest")).select("doc_id", "item_id", "fullest.*")

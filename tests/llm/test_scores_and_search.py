@@ -76,6 +76,14 @@ def test_reparameterised_questions(spark, documents):
     assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in found.collect()} == {(1, 1, False), (2, 1, True)}
 
 
+def test_question_beside_its_variant(spark, documents):
+    asked = "Tom buys 12 apples and 5 pears for 30 euros, then gives 7 apples to his sister Ann. How many are left?"
+    other = asked.replace("12", "17").replace(" 5 ", " 8 ").replace("30", "45").replace("7 apples to", "9 apples to").replace("Ann", "Eve")
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    found = benchmark_leaks(documents({1: f"{asked}\n{other}", 2: f"{other} {asked}", 3: other}), benchmark)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 1.0, True), (2, 1, 1.0, True), (3, 1, 1.0, False)}
+
+
 def test_main_text():
     model, rng = fit_main_text(), random.Random(77)
     wrong = total = 0
