@@ -6,6 +6,9 @@ looked up by its hash in every whole text. A document leaks a question if it hol
 most of the question's windows and the placeholders are filled consistently: the same
 value in the question always stands for the same value in the document.
 
+A capital at the start of a sentence may begin a name or any other word. Texts are
+therefore read twice: with these words as they are, and with placeholders for them.
+
 A document can hold a question several times with different values, so each occurrence
 is judged by itself. Windows of one occurrence lie equally far from their place in the
 question, or nearly so where words were added or left out.
@@ -54,11 +57,12 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(range_hashes(data, words.starts, words.ends, _BASE))
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
-    """Template words of a block of texts, and their slot kinds.
+def template(data: np.ndarray, offsets: np.ndarray) -> list[tuple[Words, np.ndarray]]:
+    """Both readings of a block of texts: template words and their slot kinds.
 
-    Kind 0 is an ordinary word, 1 a number, 2 a name (a capital that doesn't begin a
-    sentence), 3 a unit after a number. Words of signs only are left out.
+    Kind 0 is an ordinary word, 1 a number, 2 a name (a capital, in the first reading only
+    one that doesn't begin a sentence), 3 a unit after a number. Words of signs only are
+    left out.
     """
     low, upper = _folded(data)
     words = split_words(data, offsets)
@@ -78,17 +82,22 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
     begins = np.ones(len(starts), bool)
     begins[1:] = (rows[1:] != rows[:-1]) | (stops[starts[1:]] > stops[ends[:-1]])
     first = upper[starts] | ((data[starts] == 0xC3) & upper[np.minimum(starts + 1, len(data) - 1)]) if len(starts) else begins
-    kinds = np.select([number, unit, first & ~begins], [1, 3, 2], 0)
-    for kind, value in _PLACEHOLDERS.items():
-        hashes[kinds == kind] = value
-    return Words(data, starts, ends, mix(hashes), np.searchsorted(rows, np.arange(len(offsets)))), kinds
+    capital = np.select([number, unit, first], [1, 3, 2], 0)
+    texts, readings = np.searchsorted(rows, np.arange(len(offsets))), []
+    for kinds in (np.where(begins & (capital == 2), 0, capital), capital):
+        filled = hashes.copy()
+        for kind, value in _PLACEHOLDERS.items():
+            filled[kinds == kind] = value
+        readings.append((Words(data, starts, ends, mix(filled), texts), kinds))
+    return readings
 
 
 def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, at, window, slots) of the template windows of a table (id, text).
+    """(id, at, reading, window, plain, slots) of the template windows of a table (id, text).
 
-    ``slots`` lists the values that fill the window's placeholders. With ``wanted``, a
-    sorted array of hashes, only those windows are returned.
+    ``slots`` lists the values that fill the window's placeholders. Windows of the second
+    reading (1) are listed where they differ from the first (0), whose hash is ``plain``.
+    With ``wanted``, a sorted array of hashes, only those windows are returned.
     """
     sent = texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -96,21 +105,30 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
         wanted = sent.value
         for batch in batches:
             for row, _, data, offsets in text_blocks(batch["text"]):
-                words, kinds = template(data, offsets)
-                at, hashes = words.windows(size)
-                if wanted is not None:
-                    place = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
-                    met = wanted[place] == hashes
-                    at, hashes = at[met], hashes[met]
-                owner = words.rows[at]
-                slots = [[bytes(data[words.starts[k]:words.ends[k]]).decode(errors="replace").lower()
-                          for k in range(a, a + size) if kinds[k]] for a in at]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(pa.array(owner + row)), pa.array(at - words.first[owner]),
-                     pa.array(hashes.view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
-                    ["id", "at", "window", "slots"])
-
-    return texts.mapInArrow(find, "id long, at long, window long, slots array<string>")
+                found = []
+                for reading, (words, kinds) in enumerate(template(data, offsets)):
+                    at, hashes = words.windows(size)
+                    if reading == 0:
+                        first = hashes
+                    else:
+                        new = hashes != first
+                        at, hashes, first = at[new], hashes[new], first[new]
+                    found.append((reading, words, kinds, at, hashes, first))
+                for reading, words, kinds, at, hashes, plain in found:
+                    if wanted is not None:
+                        place = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
+                        met = wanted[place] == hashes
+                        at, hashes, plain = at[met], hashes[met], plain[met]
+                    owner = words.rows[at]
+                    slots = [[bytes(data[words.starts[k]:words.ends[k]]).decode(errors="replace").lower()
+                              for k in range(a, a + size) if kinds[k]] for a in at]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["id"].take(pa.array(owner + row)), pa.array(at - words.first[owner]),
+                         pa.array(np.full(len(at), reading)), pa.array(hashes.view(np.int64)),
+                         pa.array(plain.view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
+                        ["id", "at", "reading", "window", "plain", "slots"])
+
+    return texts.mapInArrow(find, "id long, at long, reading long, window long, plain long, slots array<string>")
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW, share: float = 0.5,
@@ -125,9 +143,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WIND
     taken in blocks of bounded size, so it may be of any length.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").alias("id"), "text")
-    asked = cut_lineage(template_windows(items, size)).toDF("item_id", "item_at", "window", "item_slots")
+    asked = cut_lineage(template_windows(items, size)).toDF(
+        "item_id", "item_at", "item_reading", "window", "plain", "item_slots")
     totals = asked.groupBy("item_id").agg(
-        F.countDistinct("window").alias("windows"), (F.max("item_at") + size).alias("length"))
+        F.countDistinct("plain").alias("windows"), (F.max("item_at") + size).alias("length"))
     asked = cut_lineage(asked.join(totals, "item_id"))
     blocks = 1 + asked.count() // WINDOWS_PER_BLOCK
     texts, found = documents.select(F.col("doc_id").alias("id"), "text"), None
@@ -136,17 +155,19 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WIND
         wanted = np.sort(part.select("window").distinct().toPandas()["window"].to_numpy(dtype=np.int64).view(np.uint64))
         if not len(wanted):
             wanted = np.array([0], np.uint64)
-        met = template_windows(texts, size, wanted).withColumnRenamed("id", "doc_id").join(F.broadcast(part), "window")
+        met = template_windows(texts, size, wanted).drop("plain").withColumnRenamed("id", "doc_id").join(F.broadcast(part), "window")
         found = met if found is None else found.union(met)
     pairs = F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("given"))
     # Where the question would begin: exactly, within two overlapping ranges of its length, and anywhere.
     begin = F.col("at") - F.col("item_at")
     near = [F.floor(begin / F.col("length") + shift) for shift in (0.0, 0.5)]
-    places = F.array(*[F.struct(F.lit(way).alias("way"), place.cast("long").alias("place"))
-                       for way, place in enumerate([begin, *near, F.lit(0)])])
-    grouped = found.select("doc_id", "item_id", "windows", "window", pairs.alias("pairs"), F.explode(places).alias("place")).groupBy(
+    # The first reading is also judged alone, so words that begin sentences can't spoil its values.
+    places = F.array(*[F.struct(F.lit(both).alias("both"), F.lit(way).alias("way"), place.cast("long").alias("place"))
+                       for both in (False, True) for way, place in enumerate([begin, *near, F.lit(0)])])
+    places = F.filter(places, lambda p: p["both"] | ((F.col("reading") != 1) & (F.col("item_reading") != 1)))
+    grouped = found.select("doc_id", "item_id", "windows", "plain", pairs.alias("pairs"), F.explode(places).alias("place")).groupBy(
         "doc_id", "item_id", "place").agg(
-        F.any_value("windows").alias("windows"), F.countDistinct("window").alias("met"),
+        F.any_value("windows").alias("windows"), F.countDistinct("plain").alias("met"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
     kinds = F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
     same = F.forall("pairs", lambda p: p["asked"].eqNullSafe(p["given"]))

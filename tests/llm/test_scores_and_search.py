@@ -84,6 +84,13 @@ def test_question_beside_its_variant(spark, documents):
     assert {tuple(r) for r in found.collect()} == {(1, 1, 1.0, True), (2, 1, 1.0, True), (3, 1, 1.0, False)}
 
 
+def test_question_with_another_leading_name(spark, documents):
+    asked = "Tom has 5 apples. Tom gives 2 apples to Ann. Tom then buys 7 more apples. How many apples does Tom have now?"
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    found = benchmark_leaks(documents({1: asked.replace("Tom", "Eva"), 2: asked}), benchmark)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 1.0, False), (2, 1, 1.0, True)}
+
+
 def test_main_text():
     model, rng = fit_main_text(), random.Random(77)
     wrong = total = 0
