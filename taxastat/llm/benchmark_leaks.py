@@ -12,6 +12,9 @@ therefore read twice: with these words as they are, and with placeholders for th
 A document can hold a question several times with different values, so each occurrence
 is judged by itself. Windows of one occurrence lie equally far from their place in the
 question, or nearly so where words were added or left out.
+
+Questions shorter than a window are looked up word for word, as whole sentences, by one
+hash; with other values they couldn't be told from ordinary text.
 """
 
 from __future__ import annotations
@@ -57,8 +60,10 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(range_hashes(data, words.starts, words.ends, _BASE))
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> list[tuple[Words, np.ndarray]]:
-    """Both readings of a block of texts: template words and their slot kinds.
+def template(data: np.ndarray, offsets: np.ndarray) -> tuple[list[tuple[Words, np.ndarray]], Words, np.ndarray]:
+    """Both readings of a block of texts, its words themselves, and which begin a sentence.
+
+    A reading holds template words and their slot kinds.
 
     Kind 0 is an ordinary word, 1 a number, 2 a name (a capital, in the first reading only
     one that doesn't begin a sentence), 3 a unit after a number. Words of signs only are
@@ -89,15 +94,29 @@ def template(data: np.ndarray, offsets: np.ndarray) -> list[tuple[Words, np.ndar
         for kind, value in _PLACEHOLDERS.items():
             filled[kinds == kind] = value
         readings.append((Words(data, starts, ends, mix(filled), texts), kinds))
-    return readings
+    return readings, Words(data, starts, ends, mix(hashes), texts), begins
+
+
+def whole_sentences(words: Words, begins: np.ndarray, lengths: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words and hash of the runs of sentences with so many words."""
+    rows, edge, at = words.rows, np.append(begins, True), np.flatnonzero(begins)
+    runs = []
+    for n in lengths:
+        fit = at[at + n <= len(begins)]
+        runs.append(fit[edge[fit + n] & (rows[fit] == rows[fit + n - 1])])
+    counts = np.repeat(np.array(lengths, np.int64), [len(r) for r in runs])
+    at = np.concatenate(runs)
+    return at, counts, range_hashes(words.hashes, at, at + counts, _BASE)
 
 
-def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
+def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None, short: bool = True) -> DataFrame:
     """(id, at, reading, window, plain, slots) of the template windows of a table (id, text).
 
     ``slots`` lists the values that fill the window's placeholders. Windows of the second
     reading (1) are listed where they differ from the first (0), whose hash is ``plain``.
-    With ``wanted``, a sorted array of hashes, only those windows are returned.
+    With ``wanted``, a sorted array of hashes, only those windows are returned. With
+    ``short``, whole sentences with fewer words than a window are listed as reading 2,
+    without slots; without ``wanted`` only those that are a whole text.
     """
     sent = texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -106,7 +125,8 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
         for batch in batches:
             for row, _, data, offsets in text_blocks(batch["text"]):
                 found = []
-                for reading, (words, kinds) in enumerate(template(data, offsets)):
+                readings, literal, begins = template(data, offsets)
+                for reading, (words, kinds) in enumerate(readings):
                     at, hashes = words.windows(size)
                     if reading == 0:
                         first = hashes
@@ -114,6 +134,12 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
                         new = hashes != first
                         at, hashes, first = at[new], hashes[new], first[new]
                     found.append((reading, words, kinds, at, hashes, first))
+                if short and size > 1:
+                    at, counts, hashes = whole_sentences(literal, begins, range(1, size))
+                    if wanted is None:
+                        whole = literal.counts[literal.rows[at]] == counts
+                        at, hashes = at[whole], hashes[whole]
+                    found.append((2, literal, None, at, hashes, hashes))
                 for reading, words, kinds, at, hashes, plain in found:
                     if wanted is not None:
                         place = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
@@ -121,7 +147,7 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
                         at, hashes, plain = at[met], hashes[met], plain[met]
                     owner = words.rows[at]
                     slots = [[bytes(data[words.starts[k]:words.ends[k]]).decode(errors="replace").lower()
-                              for k in range(a, a + size) if kinds[k]] for a in at]
+                              for k in range(a, a + size) if kinds[k]] if reading < 2 else [] for a in at]
                     yield pa.RecordBatch.from_arrays(
                         [batch["id"].take(pa.array(owner + row)), pa.array(at - words.first[owner]),
                          pa.array(np.full(len(at), reading)), pa.array(hashes.view(np.int64)),
@@ -138,8 +164,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WIND
     ``share`` is the part of the question's distinct windows found in its fullest
     occurrence and ``same_values`` whether all placeholders hold the question's own values
     there. Windows spread over the whole document count as an occurrence too. Questions
-    with fewer words than a window can't be told from ordinary text and are not
-    reported; nor are null texts. Equal questions are all reported. The benchmark is
+    with fewer words than a window are reported where they stand word for word. Null texts
+    are not reported. Equal questions are all reported. The benchmark is
     taken in blocks of bounded size, so it may be of any length.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").alias("id"), "text")
@@ -155,7 +181,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WIND
         wanted = np.sort(part.select("window").distinct().toPandas()["window"].to_numpy(dtype=np.int64).view(np.uint64))
         if not len(wanted):
             wanted = np.array([0], np.uint64)
-        met = template_windows(texts, size, wanted).drop("plain").withColumnRenamed("id", "doc_id").join(F.broadcast(part), "window")
+        short = not part.where("item_reading = 2").isEmpty()
+        met = template_windows(texts, size, wanted, short).drop("plain").withColumnRenamed("id", "doc_id").join(F.broadcast(part), "window")
         found = met if found is None else found.union(met)
     pairs = F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("given"))
     # Where the question would begin: exactly, within two overlapping ranges of its length, and anywhere.

@@ -91,6 +91,14 @@ def test_question_with_another_leading_name(spark, documents):
     assert {tuple(r) for r in found.collect()} == {(1, 1, 1.0, False), (2, 1, 1.0, True)}
 
 
+def test_short_questions(spark, documents):
+    benchmark = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "Add 2 and 3."), (3, "?"), (4, "")], "item_id long, text string")
+    given = {1: "Question: what is the capital of Peru? Lima.", 2: "What is the capital of Chile?", 3: "Add 2 and 3 eggs.", 4: "So add 2 and 3.",
+             5: "Add 2 and 3", 6: None, 7: "Add 2\tand 3. What is the capital of Peru?"}
+    found = benchmark_leaks(documents(given), benchmark)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 1.0, True), (5, 2, 1.0, True), (7, 1, 1.0, True), (7, 2, 1.0, True)}
+
+
 def test_main_text():
     model, rng = fit_main_text(), random.Random(77)
     wrong = total = 0
