@@ -41,8 +41,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id").select("doc_id"))
+    """Keep the document with the smallest id of every group of near duplicates, once if its row repeats."""
+    kept = _without(docs, near_duplicates(docs).where("doc_id <> component_id").select("doc_id"))
+    repeated = cut_lineage(kept.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated_id")))
+    again = F.col("doc_id") == F.col("repeated_id")
+    once = kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])
+    return _without(kept, repeated).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,9 +61,9 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, folder: str) ->
     ``position`` is the moment of training, 0 to 1, and ``words`` how much is read. A
     source over its target weight is read in part, one below it up to three times.
     """
-    plan = curriculum(docs).select(F.col("doc_id").alias("plan_id"), F.explode(F.arrays_zip("positions", "reads")).alias("read"))
-    return docs.join(plan, F.col("doc_id") == F.col("plan_id")).select(
-        *docs.columns, F.col("read.positions").alias("position"), F.col("read.reads").alias("words")).orderBy("position", "doc_id")
+    plan = curriculum(docs, whole_rows=True).select("document", F.explode(F.arrays_zip("positions", "reads")).alias("read"))
+    return plan.select(
+        "document.*", F.col("read.positions").alias("position"), F.col("read.reads").alias("words")).orderBy("position", "doc_id")
 
 
 STAGES = [

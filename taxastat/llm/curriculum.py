@@ -61,19 +61,24 @@ def moment(share: Column, start: Column, end: Column) -> Column:
     return F.least(F.lit(1.0), 2 * share / (start + F.sqrt(start * start + 2 * (end - start) * share)))
 
 
-def curriculum(documents: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def curriculum(documents: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_repeats: int = MAX_REPEATS,
+               whole_rows: bool = False) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, taken, positions, reads, position.
 
     ``taken`` counts the words that the mix reads from the document over all passes;
     the document at which a source meets its target is read up to there. ``positions``
     and ``reads`` hold moment and words of each pass, ``position`` the first moment; a document that is not
-    read, or has no words, has none. Null sources form a source of their own.
+    read, or has no words, has none. Null sources form a source of their own. With
+    ``whole_rows``, the column ``document`` holds the row itself, which doc_id alone
+    doesn't identify where ids repeat.
     """
-    docs = cut_lineage(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = ["doc_id", "source", word_count(F.col("text")).alias("size")]
+    docs = cut_lineage(documents.select(*sized))
     # Rows with equal ids get equal places in the order; the size then decides.
     draw = F.xxhash64(F.lit("order"), "doc_id")
     n_slices = max(16, -(-docs.count() // ROWS_PER_SLICE))
-    docs = docs.withColumns({"draw": draw, "slice": F.pmod(F.shiftrightunsigned(draw, 20), F.lit(n_slices))})
+    drawn = {"draw": draw, "slice": F.pmod(F.shiftrightunsigned(draw, 20), F.lit(n_slices))}
+    docs = docs.withColumns(drawn)
     slices = docs.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("slice_start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
@@ -86,6 +91,8 @@ def curriculum(documents: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_repeats:
         "target", ramp[0].alias("ramp_start"), ramp[1].alias("ramp_end"))
     inside = Window.partitionBy("source", "slice").orderBy("draw", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, -1)
+    if whole_rows:  # read again, so that the texts aren't stored once more
+        docs = documents.select(*sized, F.struct(*documents.columns).alias("document")).withColumns(drawn)
     placed = docs.withColumn("place", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
         plan, F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("slice") == F.col("plan_slice")))
     start = F.col("slice_start") + F.col("place")
@@ -98,7 +105,7 @@ def curriculum(documents: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_repeats:
         F.aggregate(read, F.lit(0).cast("long"), lambda a, x: a + x).alias("taken"),
         F.transform(begun, lambda at: moment(at / F.col("target"), F.col("ramp_start"), F.col("ramp_end")))
         .alias("positions"),
-        F.filter(read, lambda n: n > 0).alias("reads"),
+        F.filter(read, lambda n: n > 0).alias("reads"), *(["document"] if whole_rows else []),
     ).withColumn("position", F.get("positions", F.lit(0)))
 
 
