@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxastat.functions.sizing import broadcast_if_small
 from taxastat.llm.benchmark_leaks import benchmark_leaks
 from taxastat.llm.curriculum import curriculum, training_order
 from taxastat.llm.labels import fold
@@ -15,6 +18,7 @@ from taxastat.llm.quality import fit_quality, quality_of
 from taxastat.llm.repeated_passages import remove_repeats
 from taxastat.llm.secret_scan import scan_secrets, span_list
 from taxastat.llm.toxicity import fit_toxicity, score_toxicity
+from taxastat.llm.vector_codes import vector_codes
 from taxastat.llm.vector_links import linked_vectors
 from taxastat.sources.tables import table_path
 
@@ -86,3 +90,13 @@ def benchmark_leaks_job(spark: SparkSession, root: str) -> DataFrame:
 def main_text_job(spark: SparkSession, root: str) -> DataFrame:
     """The article of every web page without the parts around it."""
     return main_text(table(spark, root, "pages"), fit_main_text()).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """The four-byte code of every embedding, what is lost by it, and a digest of the codebooks."""
+    coded, books = vector_codes(table(spark, root, "embeddings"))
+    digests = {n: hashlib.sha256(",".join(map(str, b.entries.ravel().tolist())).encode()).hexdigest() for n, b in books.items()}
+    digest = F.create_map(*[F.lit(x) for pair in digests.items() for x in pair])[F.col("length")] if digests else F.lit(None)
+    lost = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(broadcast_if_small(lost), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", digest.cast("string").alias("codebooks_sha256"))
