@@ -31,8 +31,10 @@ ROUNDS = 4
 SCALE = 1024
 #: Coefficients that are added before entries are dropped again.
 STEP = 4
+#: Share of entries left from which on they are compared one by one.
+SPARSE = 0.1
 #: Vectors that are compared with the codebooks at once.
-BLOCK = 2_000
+BLOCK = 250
 
 
 def walsh(parts: np.ndarray) -> np.ndarray:
@@ -53,14 +55,20 @@ def walsh(parts: np.ndarray) -> np.ndarray:
 def nearest(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest entry (ties: the smallest) and squared distance, from transforms of both."""
     size, rows = points.shape[1], np.arange(len(points))
-    far = np.zeros((len(points), len(entries)), np.int64)
-    for c in range(min(STEP, size)):
-        far += (points[:, c, None] - entries[None, :, c]) ** 2
-    # The full distance of the entry that leads so far bounds the distance of the nearest one.
-    bound = ((points - entries[far.argmin(axis=1)]) ** 2).sum(axis=1)
-    row, entry = np.nonzero(far <= bound[:, None])
+    far, columns, done = np.zeros((len(points), len(entries)), np.int64), np.ascontiguousarray(entries.T), 0
+    near = far == 0
+    # Whole columns are added while many entries are left, single entries are looked up afterwards.
+    while done < size and near.mean() > SPARSE:
+        for c in range(done, min(done + STEP, size)):
+            apart = points[:, c, None] - columns[c]
+            far += apart * apart
+        done += STEP
+        # The full distance of the entry that leads so far bounds the distance of the nearest one.
+        bound = ((points - entries[far.argmin(axis=1)]) ** 2).sum(axis=1)
+        near = far <= bound[:, None]
+    row, entry = np.nonzero(near)
     left = far[row, entry]
-    for c in range(STEP, size, STEP):
+    for c in range(done, size, STEP):
         left += ((points[row, c:c + STEP] - entries[entry, c:c + STEP]) ** 2).sum(axis=1)
         near = left <= bound[row]
         row, entry, left = row[near], entry[near], left[near]
