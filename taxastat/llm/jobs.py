@@ -14,12 +14,14 @@ from taxastat.llm.labels import fold
 from taxastat.llm.line_runs import remove_repeated_lines
 from taxastat.llm.main_text import fit_main_text, main_text
 from taxastat.llm.near_duplicates import near_duplicates
+from taxastat.llm.personal_data import KINDS, personal_data
 from taxastat.llm.quality import fit_quality, quality_of
 from taxastat.llm.repeated_passages import remove_repeats
 from taxastat.llm.secret_scan import scan_secrets, span_list
 from taxastat.llm.toxicity import fit_toxicity, score_toxicity
 from taxastat.llm.vector_codes import vector_codes
 from taxastat.llm.vector_links import linked_vectors
+from taxastat.llm.word_field import fit_word_field
 from taxastat.sources.tables import table_path
 
 
@@ -100,3 +102,13 @@ def vector_codes_job(spark: SparkSession, root: str) -> DataFrame:
     lost = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
     return coded.join(broadcast_if_small(lost), F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", "code", "error", "label_error", digest.cast("string").alias("codebooks_sha256"))
+
+
+def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data per document: counts by kind, a digest of the fixed patterns' spans, all spans."""
+    found = personal_data(table(spark, root, "documents"), fit_word_field())
+    fixed = KINDS[:4]
+    return found.select(
+        "doc_id", *[F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in fixed],
+        F.sha2(span_list(F.filter("spans", lambda s: s["kind"].isin(*fixed))), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"))
