@@ -31,13 +31,16 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def secrets_job(spark: SparkSession, root: str) -> DataFrame:
     """Credentials per document: counts by kind, a digest of the fixed patterns' spans, all spans."""
-    found = scan_secrets(table(spark, root, "documents"))
+    return _digest(scan_secrets(table(spark, root, "documents")), ("assign", "access", "hex"))
+
+
+def _digest(found: DataFrame, fixed: tuple[str, ...]) -> DataFrame:
+    """Counts of the spans of fixed patterns by kind, their digest, and all spans as text."""
     kinds = F.transform("spans", lambda s: s["kind"])
-    fixed = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select(
-        "doc_id", *[(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}")
-                    for k in ("assign", "access", "hex")],
-        F.sha2(span_list(fixed), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+        "doc_id", *[(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in fixed],
+        F.sha2(span_list(F.filter("spans", lambda s: s["kind"].isin(*fixed))), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"))
 
 
 def curriculum_job(spark: SparkSession, root: str) -> DataFrame:
@@ -106,9 +109,4 @@ def vector_codes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
     """Personal data per document: counts by kind, a digest of the fixed patterns' spans, all spans."""
-    found = personal_data(table(spark, root, "documents"), fit_word_field())
-    fixed = KINDS[:4]
-    return found.select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in fixed],
-        F.sha2(span_list(F.filter("spans", lambda s: s["kind"].isin(*fixed))), 256).alias("base_sha256"),
-        span_list(F.col("spans")).alias("spans"))
+    return _digest(personal_data(table(spark, root, "documents"), fit_word_field()), KINDS[:4])
