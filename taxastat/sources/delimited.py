@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from taxastat.functions.sizing import broadcast_if_small
 from taxastat.session import cut_lineage
 from taxastat.sources.normalize import trim_ws
 from taxastat.sources.ordinal import file_place
@@ -38,8 +39,13 @@ BIRD_LIST_SCHEMA = (
     "LRR_P string, LRR_P_det string"
 )
 
+AURA_SCHEMA = BIRD_LIST_SCHEMA.replace("CD_NOM string", "CD_NOM long")
+
 CANDIDATE_DELIMITERS = [";", ",", "\t", "|"]
 
+#: Holds the text of records with the wrong number of fields.
+BROKEN = "_broken"
+
 
 def with_text_ordinal(df: DataFrame, ord_col: str = "ord") -> DataFrame:
     """Add the dense input-order position to a text-file scan."""
@@ -53,39 +59,65 @@ def with_text_ordinal(df: DataFrame, ord_col: str = "ord") -> DataFrame:
         F.min("_o_mid").alias("_o_first"), F.count(F.lit(1)).alias("_o_n")
     )
     before = Window.orderBy(*file_place("_o_file"), "_o_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(splits.select(
+    offsets = splits.select(
         "_o_file", "_o_start", "_o_first", F.coalesce(F.sum("_o_n").over(before), F.lit(0)).alias("_o_off")
-    ))
-    out = tagged.join(offsets, ["_o_file", "_o_start"])
+    )
+    out = tagged.join(broadcast_if_small(offsets), ["_o_file", "_o_start"])
     return out.withColumn(ord_col, F.col("_o_off") + F.col("_o_mid") - F.col("_o_first")).drop(
         "_o_file", "_o_start", "_o_mid", "_o_first", "_o_off"
     )
 
 
-def scan_delimited(spark: SparkSession, path: str, schema: str | StructType, sep: str,
-                   null_tokens: Sequence[str] = ("null",), trim: bool = True,
-                   quote: str | None = '"', multiline: bool = False) -> DataFrame:
-    """Read a delimited file with a header, select the schema's columns by name,
-    apply the null tokens and trim, then cast to the declared types.
+def read_header(spark: SparkSession, path: str, sep: str, quote: str | None = '"') -> list[str]:
+    """The column names in the first line of a file, or of the first file of a folder."""
+    return _reader(spark, sep, quote).csv(path).columns
+
+
+def _reader(spark: SparkSession, sep: str, quote: str | None) -> DataFrameReader:
+    """Quoted fields may hold line breaks, so a file is read by one task: deliver large tables in many files."""
+    return spark.read.options(header=True, multiLine=True, sep=sep, escape='"', quote="\u0000" if quote is None else quote)
+
 
-    Raises ValueError naming the columns that the header lacks.
+def read_records(spark: SparkSession, path: str, schema: str | StructType, sep: str,
+                 null_tokens: Sequence[str] = ("null",), trim: bool = True, quote: str | None = '"') -> DataFrame:
+    """The schema's columns of a delimited file with a header, selected by name, and two more.
+
+    ``_damage`` lists what could not be read, as (column, text): a record with too few or too
+    many fields under the column name null, and each value that is no number where one belongs.
+    ``_metadata`` tells the file. Raises ValueError naming the columns that the header lacks.
     """
     target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.option("header", True).option("sep", sep).option("multiLine", multiline)
-    reader = reader.option("quote", quote if quote is not None else "\u0000").option("escape", '"')
-    raw = reader.csv(path)
-    missing = [f.name for f in target.fields if f.name not in raw.columns]
+    names = read_header(spark, path, sep, quote)
+    missing = [f.name for f in target.fields if f.name not in names]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    cols = {}
+    texts = StructType([StructField(name, StringType()) for name in [*names, BROKEN]])
+    raw = _reader(spark, sep, quote).schema(texts).option("columnNameOfCorruptRecord", BROKEN).csv(path)
+    # Spark doesn't read the text of broken records alone, so another column is named beside it.
+    broken = F.struct(F.lit(None).cast("string").alias("column"), F.coalesce(F.col(BROKEN), F.col(f"`{target.names[0]}`")).alias("text"))
+    columns, damage = {}, [F.when(F.col(BROKEN).isNotNull(), broken)]
     for f in target.fields:
-        c = F.coalesce(F.col(f"`{f.name}`"), F.lit(""))
+        text = F.coalesce(F.col(f"`{f.name}`"), F.lit(""))
         if trim:
-            c = trim_ws(c)
-        c = F.when(c.isin(list(null_tokens)), F.lit(None)).otherwise(c)
-        cols[f.name] = c.try_cast(f.dataType) if f.dataType.simpleString() != "string" else c
-    typed = raw.select(*[e.alias(n) for n, e in cols.items()], F.col("_metadata"))
-    return with_text_ordinal(typed).drop("_metadata")
+            text = trim_ws(text)
+        value = F.when(text.isin(list(null_tokens)), F.lit(None)).otherwise(text)
+        columns[f.name] = value
+        if not isinstance(f.dataType, StringType):
+            columns[f.name] = value.try_cast(f.dataType)
+            unread = value.isNotNull() & columns[f.name].isNull() & F.col(BROKEN).isNull()
+            damage.append(F.when(unread, F.struct(F.lit(f.name).alias("column"), text.alias("text"))))
+    return raw.select(*[c.alias(name) for name, c in columns.items()], F.array_compact(F.array(*damage)).alias("_damage"), F.col("_metadata"))
+
+
+def scan_delimited(spark: SparkSession, path: str, schema: str | StructType, sep: str,
+                   null_tokens: Sequence[str] = ("null",), trim: bool = True, quote: str | None = '"') -> DataFrame:
+    """All records of a delimited file in the declared types, with their position ``ord``.
+
+    Text is trimmed, then the null tokens are applied. A value that is no number where one
+    belongs is missing, and so are the fields that a short record lacks.
+    """
+    records = read_records(spark, path, schema, sep, null_tokens, trim, quote).drop("_damage")
+    return with_text_ordinal(records).drop("_metadata")
 
 
 def scan_taxonomy(spark: SparkSession, path: str) -> DataFrame:
@@ -93,9 +125,9 @@ def scan_taxonomy(spark: SparkSession, path: str) -> DataFrame:
     return scan_delimited(spark, path, TAXONOMY_SCHEMA, "\t")
 
 
-def scan_statuses(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def scan_statuses(spark: SparkSession, path: str) -> DataFrame:
     """Comma-separated register; `null` is missing; doubled quotes escape quotes."""
-    return scan_delimited(spark, path, REGISTER_SCHEMA, ",", multiline=multiline)
+    return scan_delimited(spark, path, REGISTER_SCHEMA, ",")
 
 
 def scan_semicolon(spark: SparkSession, path: str, schema: str, null_tokens=("null",), trim: bool = True) -> DataFrame:
@@ -110,8 +142,7 @@ def guess_delimiter(spark: SparkSession, path: str, schema: str | StructType = B
     expected = set(target.names)
 
     def known(sep: str) -> int:
-        header = spark.read.option("header", True).option("sep", sep).option("escape", '"').csv(path).columns
-        return len(expected & set(header))
+        return len(expected & set(read_header(spark, path, sep)))
 
     return max(CANDIDATE_DELIMITERS, key=known)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxastat.functions.text import fold_text
 from taxastat.operators.regional import whole_number_id
 from taxastat.operators.releases import taxa_not_listed
-from taxastat.sources import delimited
+from taxastat.sources import delimited, ingest
 from taxastat.sources.ordinal import file_place
 
 
@@ -38,6 +38,36 @@ def test_missing_column_is_named(spark, scratch):
         delimited.scan_semicolon(spark, path, delimited.TERRITORY_SCHEMA)
 
 
+def test_line_breaks_stay_inside_quotes(spark, scratch):
+    path = write(scratch, "patch.csv", 'CD_REF;LB_NOM;RANG;STATUT;CRITERES\n1;"Aus ""b""";ES;VU;"one;\n\r\ntwo"\n2;Bus;ES;VU;x\n')
+    got = delimited.scan_semicolon(spark, path, delimited.NATIONAL_PATCH_SCHEMA).orderBy("ord").select("CD_REF", "LB_NOM", "CRITERES").collect()
+    assert [tuple(r) for r in got] == [(1, 'Aus "b"', "one;\n\r\ntwo"), (2, "Bus", "x")]
+
+
+def test_damaged_records_are_set_aside(spark, scratch):
+    files = {}
+    for name, export in ingest.TEXT_EXPORTS.items():
+        names = [c.split()[0] for c in export.schema.split(", ")]
+        files[name] = write(scratch, f"{name}.txt", (export.sep or ";").join(names) + "\n")
+    write(scratch, "zh.txt", "CD_REF;LB_NOM\n1;Aus\n2\n3;Bus;more\nx4;Cus\nNA; Dus \n")
+    out = ingest.ingest_text_exports(spark, files, f"{scratch}/tables")
+    table = spark.read.parquet(f"{out}/zh.parquet")
+    assert [tuple(r) for r in table.collect()] == [(1, "Aus"), (None, "Cus"), (None, " Dus ")]
+    damaged = spark.read.parquet(f"{out}/damaged/zh")
+    assert {tuple(r)[1:] for r in damaged.collect()} == {(None, "2"), (None, "3;Bus;more"), ("CD_REF", "x4")}
+    assert damaged.first()["file"].endswith("zh.txt") and os.listdir(f"{out}/damaged") == ["zh"]
+    report = {tuple(r) for r in ingest.profile({"zh": table, "dep": spark.read.parquet(f"{out}/dep.parquet")}).collect()}
+    assert report == {("zh", "CD_REF", 3, 2, 0, 1, 1), ("zh", "LB_NOM", 3, 0, 0, 3, 11),
+                      *(("dep", c, 0, 0, 0, 0, 0) for c in ("dep", "anc_reg", "reg"))}
+
+
+def test_nothing_is_written_without_all_columns(spark, scratch):
+    files = {name: write(scratch, name, "CD_REF;LB_NOM\n") for name in ingest.TEXT_EXPORTS}
+    with pytest.raises(ValueError, match="CD_NOM, CD_REF, RANG"):
+        ingest.ingest_text_exports(spark, files, f"{scratch}/tables")
+    assert not os.path.exists(f"{scratch}/tables")
+
+
 def test_part_files_follow_their_number(spark):
     names = ["t/part-99999-a.parquet", "t/part-100000-a.parquet", "t/part-10001-a.parquet"]
     df = spark.createDataFrame([(f"file:/{n}",) for n in names], "path string")
