@@ -162,6 +162,12 @@ def ordered_parts(df: DataFrame, group: Sequence[str], specs: Sequence[Concat |
 def merge_parts(part: DataFrame, keys: Sequence[str], specs: Sequence[Concat | Flag | RowCount],
                 bucket: str = "_bucket") -> DataFrame:
     """Second level: the partial results of each key joined in the order of ``bucket``."""
+    return finish_states(gather_parts(part, keys, specs, bucket), keys, specs)
+
+
+def gather_parts(part: DataFrame, keys: Sequence[str], specs: Sequence[Concat | Flag | RowCount],
+                 bucket: str = "_bucket") -> DataFrame:
+    """One state per key: its partial results with their places in the input. States can be merged."""
     level2 = []
     for i, s in enumerate(specs):
         level2.append(F.sum(f"n{i}").alias(f"n{i}"))
@@ -170,8 +176,19 @@ def merge_parts(part: DataFrame, keys: Sequence[str], specs: Sequence[Concat | F
             level2.append(F.expr(
                 f"array_sort(collect_list(case when {keep} then named_struct('b', {bucket}, 'p', p{i}) end))"
             ).alias(f"p{i}"))
-    merged = part.groupBy(*keys).agg(*level2)
-    return merged.selectExpr(*[quoted_name(k) for k in keys], *[_finish_merged(i, s) for i, s in enumerate(specs)])
+    return part.groupBy(*keys).agg(*level2)
+
+
+def merge_states(states: DataFrame, keys: Sequence[str], specs: Sequence[Concat | Flag | RowCount]) -> DataFrame:
+    """One state per key from several of disjoint inputs."""
+    merged = [F.sum(f"n{i}").alias(f"n{i}") for i in range(len(specs))]
+    merged += [F.array_sort(F.flatten(F.collect_list(f"p{i}"))).alias(f"p{i}") for i, s in enumerate(specs) if isinstance(s, Concat)]
+    return states.groupBy(*keys).agg(*merged)
+
+
+def finish_states(states: DataFrame, keys: Sequence[str], specs: Sequence[Concat | Flag | RowCount]) -> DataFrame:
+    """The values of each key, joined in the order of the input."""
+    return states.selectExpr(*[quoted_name(k) for k in keys], *[_finish_merged(i, s) for i, s in enumerate(specs)])
 
 
 def _finish_single(i: int, s) -> str:

@@ -173,19 +173,42 @@ def determinant_species_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Published tables derived further.
 
+def _text_file(spark: SparkSession, root: str, layer: str, records: DataFrame) -> DataFrame:
+    """Write numbered records as one text file in a new version of ``layer``; return the records as stored."""
+    from taxastat.plans.csv_export import write_lines
+    from taxastat.sources.sinks import layer_path, new_version, publish, write_table
+
+    out, table, file = _folder_of(spark, "text", root), new_version(f"{layer}_records"), new_version(layer)
+    stored = spark.read.parquet(write_table(records, out, table))
+    write_lines(stored, *records.columns, layer_path(out, file), single_file=True)
+    publish(spark, out, {f"{layer}_records": table, layer: file})
+    return stored
+
+
 def legal_texts_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the legal texts as a semicolon-separated text file; return its lines."""
     from taxastat.plans.csv_export import render_delimited
 
     i = Inputs(spark, root)
     texts = legal.legal_texts(i.register, i.territories)
-    return render_delimited(texts, legal.LEGAL_TEXT_COLUMNS, "line_no", "line")
+    return _text_file(spark, root, "legal_texts", render_delimited(texts, legal.LEGAL_TEXT_COLUMNS, "line_no", "line"))
 
 
 def species_list_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the species list as a semicolon-separated text file; return its records."""
     from taxastat.plans.csv_export import render_delimited
 
     table = species.species_list(Inputs(spark, root))
-    return render_delimited(table, species.SPECIES_LIST_COLUMNS, "record_no", "record")
+    return _text_file(spark, root, "species_list", render_delimited(table, species.SPECIES_LIST_COLUMNS, "record_no", "record"))
+
+
+def edition_text_copies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all editions with their text copies; return the records of these files."""
+    from taxastat.plans.editions import edition_records, publish_editions
+
+    out = _folder_of(spark, "editions", root)
+    publish_editions(Inputs(spark, root), out)
+    return edition_records(spark, out)
 
 
 def legal_text_usage_job(spark: SparkSession, root: str) -> DataFrame:
@@ -488,22 +511,29 @@ def consolidate_all_job(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_national_protection_job(spark: SparkSession, root: str) -> DataFrame:
     """National protection kept from the register as a stream; a later run takes up new files only."""
-    from taxastat.sources.tables import REGISTER, table_path
     from taxastat.streaming import register_stream as rs
 
-    out = _folder_of(spark, "national_protection_stream", root)
-    source = table_path(root, "{" + REGISTER + "}")
-    rs.national_protection_stream(spark, source, out, f"{out}/checkpoint").awaitTermination()
-    return rs.current_table(spark, out, rs.NATIONAL_PROTECTION)
+    return _streamed(spark, root, "national_protection_stream", rs.NATIONAL_PROTECTION, rs.national_protection_stream)
 
 
 def streaming_determinant_species_job(spark: SparkSession, root: str) -> DataFrame:
     """Determinant species kept from the register as a stream; a later run takes up new files only."""
+    from taxastat.streaming import register_stream as rs
+
+    def start(spark, source, out, checkpoint):
+        return rs.determinant_species_stream(spark, source, Inputs(spark, root).territories, out, checkpoint)
+
+    return _streamed(spark, root, "determinant_species_stream", rs.DETERMINANT_SPECIES, start)
+
+
+def _streamed(spark: SparkSession, root: str, name: str, table, start) -> DataFrame:
+    """Take up the register's new files, all of them if one was replaced, and publish the table."""
+    from taxastat.sources.sinks import replace_layer
     from taxastat.sources.tables import REGISTER, table_path
     from taxastat.streaming import register_stream as rs
 
-    out = _folder_of(spark, "determinant_species_stream", root)
-    source = table_path(root, "{" + REGISTER + "}")
-    rs.determinant_species_stream(
-        spark, source, Inputs(spark, root).territories, out, f"{out}/checkpoint").awaitTermination()
-    return rs.current_table(spark, out, rs.DETERMINANT_SPECIES)
+    out, source = _folder_of(spark, name, root), table_path(root, "{" + REGISTER + "}")
+    progress = rs.progress_folder(spark, source, out)
+    start(spark, source, progress, f"{progress}/checkpoint").awaitTermination()
+    rs.progress_folder(spark, source, out)
+    return spark.read.parquet(replace_layer(rs.current_table(spark, progress, table), out, name))

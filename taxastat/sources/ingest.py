@@ -11,7 +11,7 @@ from taxastat.operators.regional import whole_number_id
 from taxastat.sources import delimited
 from taxastat.sources.normalize import trim_text
 from taxastat.sources.ordinal import file_place
-from taxastat.sources.sinks import replace_layer, run_concurrently
+from taxastat.sources.sinks import write_table, run_concurrently
 from taxastat.sources.tables import (
     AURA_BIRDS, BIRD_LIST_VALUES, BREEDING, PACA_BIRDS, PASSAGE, REGISTER, REGISTER_COLUMNS, TABLES, TAXONOMY,
     TERRITORIES, WETLAND, WINTERING, Inputs,
@@ -43,8 +43,8 @@ def write_register_ingest(inputs: Inputs, out_root: str) -> dict[str, str]:
     """Write the normalised register and its quarantine as two tables."""
     kept, bad = normalised_register(inputs.raw("bdc"))
     return {
-        "register": replace_layer(kept, out_root, "register"),
-        "register_quarantine": replace_layer(bad, out_root, "register_quarantine"),
+        "register": write_table(kept, out_root, "register"),
+        "register_quarantine": write_table(bad, out_root, "register_quarantine"),
     }
 
 
@@ -63,8 +63,8 @@ def write_paca_ingest(inputs: Inputs, out_root: str) -> dict[str, str]:
     """Write every row, and the rows with unreadable ids (with their raw text) to quarantine."""
     rows = paca_ingest(inputs.raw("lrr_paca"))
     return {
-        "paca_birds": replace_layer(rows, out_root, "paca_birds"),
-        "paca_birds_quarantine": replace_layer(
+        "paca_birds": write_table(rows, out_root, "paca_birds"),
+        "paca_birds_quarantine": write_table(
             rows.where(F.col("id").isNull()).select("raw_id", *BIRD_LIST_VALUES), out_root, "paca_birds_quarantine"
         ),
     }
@@ -118,11 +118,11 @@ def _write_table(records: DataFrame, out_root: str, name: str) -> str:
         found, F.coalesce(F.sum(F.size("_damage")), F.lit(0)).alias("damages"))
     whole = counted.where(~F.exists("_damage", lambda d: d["column"].isNull())).withColumn("_path", F.col("_metadata.file_path"))
     ordered = whole.orderBy(*file_place("_path"), "_row").drop("_damage", "_metadata", "_path", "_row")
-    path = replace_layer(ordered, out_root, f"{name}.parquet")
+    path = write_table(ordered, out_root, f"{name}.parquet")
     listed = records.select(F.col("_metadata.file_path").alias("file"), F.explode("_damage").alias("damage")).select("file", "damage.*")
     # Spark skips the count where no row was left to write.
     if (records.sparkSession.read.parquet(path).isEmpty() or found.get["damages"]) and not listed.isEmpty():
-        replace_layer(listed, out_root, f"damaged/{name}")
+        write_table(listed, out_root, f"damaged/{name}")
     return path
 
 

@@ -3,10 +3,12 @@
 Rows are ordered as in a batch read of the same files: by part number, then by row. The
 order of arrival and the number of files in a micro-batch therefore don't matter.
 
-The stream itself holds no state. Each micro-batch writes a partial result per key, file
-and range of rows to ``parts``, and then rebuilds the slices of ``table`` that hold the
-keys it met. Both writes replace only their own partitions, so a batch that is run again
-after a stop leaves the same result.
+The stream itself holds no state. Each micro-batch stores one part, with a state per key
+that can be merged with others. Most parts hold their own batch only. Every eighth one
+replaces the parts before it, every 64th those of the last 64 batches, and so on. The
+work of a batch therefore doesn't grow with the number of earlier ones, apart from these
+merges, and a reader merges a few parts only. Which parts count follows from the number of
+the batch, so a batch that is run again after a stop leaves the same result.
 """
 
 from __future__ import annotations
@@ -25,16 +27,20 @@ from taxastat.functions.ordered import (
     concat_all,
     concat_distinct_nonblank,
     concat_nonblank,
-    merge_parts,
+    finish_states,
+    gather_parts,
+    merge_states,
     ordered_parts,
 )
 from taxastat.functions.sizing import broadcast_if_bounded
 from taxastat.operators.territories import territory_bridge, territory_hierarchy
 from taxastat.sources.normalize import trim_text
 from taxastat.sources.ordinal import file_place
+from taxastat.sources.sinks import layer_path, new_version, publish, published_layers, write_table
 
-# Parts and table are stored in this many slices by key; a batch rebuilds only the slices it reaches.
-SLICES = 16
+PARTS = "parts"
+# So many parts of one size are merged into the next larger one.
+FAN = 8
 
 
 @dataclass(frozen=True)
@@ -65,23 +71,39 @@ def register_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return trim_text(reader.parquet(source).withColumns({"ord": row, "_bucket": bucket}))
 
 
-def _merge_batches(table: StatusTable, out_root: str):
-    """The work on one micro-batch: store its partial results, then rebuild the slices they reach."""
-    parts_path, table_path = f"{out_root.rstrip('/')}/parts", f"{out_root.rstrip('/')}/table"
+def live_parts(batches: int) -> list[int]:
+    """The batches whose stored parts hold everything after so many batches, latest first.
+
+    The part of batch b, counted from 1, covers the last n batches, where n is the largest
+    power of ``FAN`` that divides b.
+    """
+    live = []
+    while batches:
+        size = 1
+        while batches % (size * FAN) == 0:
+            size *= FAN
+        live.append(batches)
+        batches -= size
+    return live
+
 
-    def replace(df: DataFrame, path: str, *by: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+def _read_parts(spark: SparkSession, out_root: str, batches: list[int]) -> DataFrame:
+    return spark.read.parquet(*[layer_path(out_root, f"{PARTS}/{b}") for b in batches])
+
+
+def _merge_batches(table: StatusTable, out_root: str):
+    """The work on one micro-batch: store its results as a new part, together with the parts that this one replaces."""
 
     def merge(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        part = ordered_parts(rows, [*table.keys, "_bucket"], table.specs).withColumns({
-            "batch": F.lit(batch_id).cast("bigint"),
-            "slice": F.pmod(F.xxhash64(*table.keys), F.lit(SLICES)).cast("int")})
-        replace(part, parts_path, "batch", "slice")
-        stored = spark.read.schema(part.schema).parquet(parts_path)
-        reached = [r["slice"] for r in stored.where(F.col("batch") == batch_id).select("slice").distinct().collect()]
-        merged = merge_parts(stored.where(F.col("slice").isin(reached)), ["slice", *table.keys], table.specs)
-        replace(merged, table_path, "slice")
+        spark, batch = rows.sparkSession, batch_id + 1
+        states = gather_parts(ordered_parts(rows, [*table.keys, "_bucket"], table.specs), table.keys, table.specs)
+        kept = live_parts(batch)[1:]
+        replaced = [b for b in live_parts(batch - 1) if b not in kept]
+        if replaced:
+            states = merge_states(states.unionByName(_read_parts(spark, out_root, replaced)), table.keys, table.specs)
+        folder = f"{PARTS}/{batch}"
+        write_table(states, out_root, folder)
+        publish(spark, out_root, {PARTS: folder}, number=batch)
 
     return merge
 
@@ -92,9 +114,34 @@ def _start(rows: DataFrame, table: StatusTable, out_root: str, checkpoint: str,
 
 
 def current_table(spark: SparkSession, out_root: str, table: StatusTable) -> DataFrame:
-    """The table as of the last finished micro-batch; empty if no row has matched yet."""
-    stored = spark.read.schema(f"{table.schema}, slice int").parquet(f"{out_root.rstrip('/')}/table")
-    return stored.drop("slice")
+    """The table as of the last finished micro-batch; empty if there is none yet."""
+    last = published_layers(spark, out_root).get(PARTS)
+    if last is None:
+        return spark.createDataFrame([], table.schema)
+    states = merge_states(_read_parts(spark, out_root, live_parts(int(last.rpartition("/")[2]))), table.keys, table.specs)
+    return finish_states(states, table.keys, table.specs)
+
+
+def progress_folder(spark: SparkSession, source: str, out_root: str) -> str:
+    """Where a stream over the files of ``source`` keeps its progress.
+
+    A stream takes each file name up once. If a file that an earlier run may have read was
+    replaced or is gone, its rows can't be taken back, so everything starts again in a new folder.
+    Call this before and after a run, so that files that arrive meanwhile are noted too.
+    """
+    there = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
+    noted = published_layers(spark, out_root)
+    folder = noted.get("progress")
+    if folder:
+        seen = spark.read.parquet(layer_path(folder, "files"))
+        if not seen.join(there, there.columns, "left_anti").isEmpty():
+            folder = None
+    if not folder:
+        version = new_version("progress")
+        publish(spark, out_root, {"progress": version})
+        folder = layer_path(out_root, version)
+    there.write.mode("append").parquet(layer_path(folder, "files"))
+    return folder
 
 
 def national_protection_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,

@@ -147,7 +147,7 @@ def _write_parts(spark, source, numbers, rows_of):
         shutil.copy(os.path.join(folder, name), os.path.join(source, f"part-{n:05d}.parquet"))
 
 
-def test_stream_goes_on_after_a_stop_and_keeps_the_order_of_the_files(spark, scratch):
+def test_stream_goes_on_after_a_stop_and_keeps_the_order_of_the_files(spark, scratch, monkeypatch):
     from taxastat.operators.national import national_protection
     from taxastat.sources.normalize import trim_text
     from taxastat.sources.ordinal import read_parquet_ordered
@@ -163,12 +163,39 @@ def test_stream_goes_on_after_a_stop_and_keeps_the_order_of_the_files(spark, scr
         rs.national_protection_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
         return _rows(rs.current_table(spark, out, rs.NATIONAL_PROTECTION))
 
-    # Later files come first by name, and numbers outgrow their padding.
+    # Later files come first by name, numbers outgrow their padding, and parts are merged twice.
+    monkeypatch.setattr(rs, "FAN", 2)
     for numbers in ([4, 100000], [10001, 2], []):
         _write_parts(spark, source, numbers, rows_of)
         assert run() == _rows(national_protection(trim_text(read_parquet_ordered(spark, source))))
 
 
+def test_stream_starts_again_when_a_file_was_replaced(spark, scratch):
+    def release(codes):
+        make_inputs(spark, bdc=[status(k, C.NATIONAL_PROTECTION, "France", c) for k, c in enumerate(codes)]).frames["bdc"].drop(
+            "ord").coalesce(1).write.mode("overwrite").parquet(f"{scratch}/new")
+        [name] = [f for f in os.listdir(f"{scratch}/new") if f.startswith("part-")]
+        os.makedirs(f"{scratch}/bdc.parquet", exist_ok=True)
+        shutil.copyfile(f"{scratch}/new/{name}", f"{scratch}/bdc.parquet/part-0.parquet")
+
+    for codes in ("A", "BCD", "BCD", "E"):
+        release(codes)
+        got = jobs.streaming_national_protection_job(spark, scratch).collect()
+        assert {r["CD_REF"]: r["PN"] for r in got} == dict(enumerate(codes))
+
+
+def test_parts_of_a_stream_cover_each_batch_once():
+    from taxastat.streaming.register_stream import FAN, live_parts
+
+    covered = {}
+    for batch in range(1, 300):
+        kept = live_parts(batch)[1:]
+        replaced = [b for b in live_parts(batch - 1) if b not in kept]
+        covered[batch] = {batch}.union(*[covered[b] for b in replaced])
+        assert len(replaced) <= 3 * (FAN - 1)
+        assert sorted(x for b in live_parts(batch) for x in covered[b]) == list(range(1, batch + 1))
+
+
 def test_stream_without_matching_rows_gives_an_empty_table(spark, scratch):
     from taxastat.streaming import register_stream as rs
 

@@ -5,14 +5,16 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from taxastat import config as C
-from taxastat.plans.editions import consolidate_all, publish_editions
+from taxastat.plans.editions import consolidate_all, edition_records, publish_editions
 from taxastat.plans.legal_texts import LEGAL_TEXT_COLUMNS, legal_texts
 from taxastat.plans.regional_statuses import REGIONAL_COLUMNS, regional_statuses
 from taxastat.plans.species_list import SPECIES_LIST_COLUMNS, species_list
 from taxastat.sources.ordinal import read_parquet_ordered
+from taxastat.sources.sinks import new_version, published_layers, replace_layer, write_table
 from taxastat.sources.tables import Inputs
 
 
@@ -34,17 +36,17 @@ def editions_root(spark):
     assert {(r["edition"], r["layer"]) for r in summary} == {
         (e, layer) for e, _ in C.EDITIONS for layer in ("species_list", "regional_statuses", "legal_texts")
     }
-    return out
+    return published_layers(spark, out)
 
 
 @pytest.mark.parametrize("edition, kingdom", C.EDITIONS)
 def test_edition_layers_equal_single_builds(spark, editions_root, edition, kingdom):
     inputs = Inputs(spark, data_dir("sf0.001"))
-    species = stored_rows(spark, f"{editions_root}/species_list/edition={edition}", SPECIES_LIST_COLUMNS)
+    species = stored_rows(spark, f"{editions_root['species_list']}/edition={edition}", SPECIES_LIST_COLUMNS)
     assert species == built_rows(species_list(inputs, kingdom=kingdom), SPECIES_LIST_COLUMNS)
-    regional = stored_rows(spark, f"{editions_root}/regional_statuses/edition={edition}", REGIONAL_COLUMNS)
+    regional = stored_rows(spark, f"{editions_root['regional_statuses']}/edition={edition}", REGIONAL_COLUMNS)
     assert regional == built_rows(regional_statuses(inputs, kingdom=kingdom), REGIONAL_COLUMNS)
-    texts = stored_rows(spark, f"{editions_root}/legal_texts/edition={edition}", LEGAL_TEXT_COLUMNS)
+    texts = stored_rows(spark, f"{editions_root['legal_texts']}/edition={edition}", LEGAL_TEXT_COLUMNS)
     assert texts == built_rows(legal_texts(inputs.register, inputs.territories), LEGAL_TEXT_COLUMNS)
 
 
@@ -60,10 +62,11 @@ def test_consolidation_writes_layers_and_text_copies(spark):
         "regional_statuses": (regional_statuses(inputs), REGIONAL_COLUMNS),
         "legal_texts": (legal_texts(inputs.register, inputs.territories), LEGAL_TEXT_COLUMNS),
     }
+    layers = published_layers(spark, out)
     for layer, (df, columns) in expected.items():
         rows = built_rows(df, columns)
-        assert stored_rows(spark, f"{out}/{layer}", columns) == rows
-        folder = f"{out}/{layer}_csv"
+        assert stored_rows(spark, layers[layer], columns) == rows
+        folder = layers[f"{layer}_csv"]
         text = ""
         for name in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
             with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
@@ -85,14 +88,15 @@ def test_publishing_twice_leaves_one_layer_and_one_ordered_text_file(spark):
     first = jobs.legal_texts_job(spark, root).count()
     again = jobs.legal_texts_job(spark, root)
     assert first == again.count() > 0
-    layer = os.path.dirname(again.inputFiles()[0]).removeprefix("file:").replace("//", "/")
-    texts = [f for f in os.listdir(f"{layer}_csv") if f.startswith("part-")]
+    layer = "/" + os.path.dirname(again.inputFiles()[0]).removeprefix("file:").lstrip("/")
+    layers = published_layers(spark, os.path.dirname(os.path.dirname(layer)))
+    texts = [f for f in os.listdir(layers["legal_texts_csv"]) if f.startswith("part-")]
     assert len(texts) == 1
-    with open(f"{layer}_csv/{texts[0]}", encoding="utf-8", newline="") as f:
+    with open(f"{layers['legal_texts_csv']}/{texts[0]}", encoding="utf-8", newline="") as f:
         records = list(csv.reader(io.StringIO(f.read()), delimiter=";"))
     built = built_rows(legal_texts(Inputs(spark, root).register, Inputs(spark, root).territories), LEGAL_TEXT_COLUMNS)
     assert records == [LEGAL_TEXT_COLUMNS, *[["NA" if v is None else v for v in r] for r in built]]
-    assert "species_list" in os.listdir(os.path.dirname(layer))
+    assert "species_list" in layers and layers["legal_texts"] == layer
 
 
 def test_edition_without_taxa_counts_zero(spark, scratch):
@@ -104,8 +108,27 @@ def test_edition_without_taxa_counts_zero(spark, scratch):
     summary = publish_editions(NoFungi(spark, data_dir("sf0.001")), scratch).collect()
     counts = {(r["edition"], r["layer"]): r["n_rows"] for r in summary}
     assert counts["fungi", "species_list"] == 0 < counts["full", "species_list"]
+    layers, names = published_layers(spark, scratch), {"species_list": "Liste", "regional_statuses": "Region", "legal_texts": "Textes"}
+    records = {(r["edition"], r["layer"], r["record_no"]): r["record"] for r in edition_records(spark, scratch).collect()}
     for edition, layer in counts:
-        folder = f"{scratch}/{layer}_csv/edition={edition}"
+        folder = f"{layers[f'{layer}_csv']}/edition={edition}"
         [name] = [f for f in os.listdir(folder) if f.startswith("part-")]
         with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
-            assert len(list(csv.reader(io.StringIO(f.read()), delimiter=";"))) == 1 + counts[edition, layer]
+            text = f.read()
+        assert len(list(csv.reader(io.StringIO(text), delimiter=";"))) == 1 + counts[edition, layer]
+        assert text == "".join(records[edition, names[layer], k] + "\n" for k in range(1, counts[edition, layer] + 2))
+    assert len(records) == sum(counts.values()) + len(counts)
+
+
+def test_a_stopped_run_leaves_the_layer_before_it(spark, scratch):
+    rows = [spark.createDataFrame([(k,)], "n long") for k in range(3)]
+    assert published_layers(spark, scratch) == {}
+    replace_layer(rows[0], scratch, "a")
+    broken = rows[1].select(F.raise_error(F.lit("stopped")).cast("long").alias("n"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_layer(broken, scratch, "a")
+    write_table(rows[1], scratch, new_version("a"))  # written, but the run stopped before the switch
+    read = lambda layer: spark.read.parquet(published_layers(spark, scratch)[layer])
+    assert read("a").first()["n"] == 0
+    replace_layer(read("a").union(rows[2]), scratch, "a")
+    assert sorted(r["n"] for r in read("a").collect()) == [0, 2]
