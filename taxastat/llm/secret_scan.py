@@ -79,26 +79,26 @@ def randomness(tokens: DataFrame) -> DataFrame:
     letters = F.element_at(F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair]), F.col("encoding"))
     named = tokens.withColumn("bare", bare).withColumn("encoding", encoding).withColumn("letters", letters)
     named = named.withColumn("bare", F.when(F.col("encoding") == "hex", F.upper("bare")).otherwise(F.col("bare")))
-    symbols = F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: F.substring("bare", i, F.lit(1)))
-    measured = named.withColumns({"n": F.length("bare"), "k": F.length("letters").cast("double")}).withColumn(
-        "symbols", symbols)
-    same = F.aggregate("symbols", F.lit(0.0), lambda a, s: a + F.col("n") - F.length(F.replace("bare", s, F.lit(""))))
+    measured = named.withColumns({"n": F.length("bare"), "k": F.length("letters").cast("double")})
+    # Each letter of the alphabet is counted once, so a long token takes time in proportion to its length.
+    of = lambda letter: (F.col("n") - F.length(F.replace("bare", letter, F.lit("")))).cast("double")
+    symbols = F.filter(F.split("bare", ""), lambda s: s != "")
     measured = measured.withColumns({
-        "same": same,
-        "values": F.transform("symbols", lambda s: F.position(s, F.col("letters")) - (F.col("k") + 1) / 2),
+        "same": F.aggregate(F.filter(F.split("letters", ""), lambda s: s != ""), F.lit(0.0), lambda a, s: a + of(s) * of(s)),
+        "values": F.transform(symbols, lambda s: F.position(s, F.col("letters")) - (F.col("k") + 1) / 2),
     })
-    steps = F.zip_with(F.slice("values", F.lit(1), F.col("n") - 1), F.slice("values", F.lit(2), F.col("n") - 1),
-                       lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    start = F.struct(F.lit(None).cast("double").alias("before"), F.lit(0.0).alias("high"), F.lit(1.0).alias("runs"), F.lit(0.0).alias("product"))
+    walked = F.aggregate("values", start, lambda a, v: F.struct(
+        v.alias("before"), (a["high"] + F.when(v > 0, 1.0).otherwise(0.0)).alias("high"),
+        (a["runs"] + F.when((a["before"] > 0) != (v > 0), 1.0).otherwise(0.0)).alias("runs"),
+        (a["product"] + F.coalesce(a["before"] * v, F.lit(0.0))).alias("product")))
     n, k = F.col("n"), F.col("k")
-    high = F.size(F.filter("values", lambda v: v > 0)).cast("double")
-    runs = 1 + F.size(F.filter("steps", lambda s: (s["a"] > 0) != (s["b"] > 0)))
-    measured = measured.withColumn("steps", steps).withColumns({"high": high, "runs": runs})
+    measured = measured.withColumn("walked", walked).select("*", "walked.*")
     expected = 1 + 2 * F.col("high") * (n - F.col("high")) / n
     spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(1e-9)))
     chi = k * F.col("same") / n - n
     cube = (F.pow(chi / (k - 1), F.lit(1 / 3)) - (1 - 2 / (9 * (k - 1)))) / F.sqrt(2 / (9 * (k - 1)))
-    product = F.aggregate("steps", F.lit(0.0), lambda a, s: a + s["a"] * s["b"])
-    serial = product / ((k * k - 1) / 12) / F.sqrt(n - 1)
+    serial = F.col("product") / ((k * k - 1) / 12) / F.sqrt(n - 1)
     runs_p = F.when(expected > 2, 2 * _tail(F.abs(F.col("runs") - expected) / spread)).otherwise(F.lit(0.0))
     p = F.least(F.lit(1.0), 3 * F.least(_tail(cube), runs_p, 2 * _tail(F.abs(serial))))
     return measured.select(*tokens.columns, "encoding", F.floor(F.log2(n)).cast("int").alias("length_class"),

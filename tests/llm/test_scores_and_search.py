@@ -1,6 +1,7 @@
 """Classifiers, secret scan, vector links, benchmark search, page text and mixing on small made-up rows."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -32,6 +33,14 @@ def test_secrets(documents):
                    8: "random:22:54", 9: "random:19:51"}
 
 
+def test_long_encoded_text_takes_seconds(documents):
+    rng, letters = random.Random(6), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    given = {1: "image " + "".join(rng.choices(letters, k=1_000_000)), 2: "zero " + "A1" * 500_000}
+    started = time.monotonic()
+    got = {r[0]: r[1] for r in scan_secrets(documents(given)).select("doc_id", span_list(F.col("spans"))).collect()}
+    assert got == {1: "random:6:1000006", 2: ""} and time.monotonic() - started < 60
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark, documents):
     rng = random.Random(2)
     texts = {k: prose(rng) + (" {{}} ;; ##" * 9 if k % 3 == 0 else "") + (" Gr0bian grobianus" if k % 4 == 0 else "")
