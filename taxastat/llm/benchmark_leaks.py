@@ -6,6 +6,9 @@ looked up by its hash in every whole text. A document leaks a question if it hol
 most of the question's windows and the placeholders are filled consistently: the same
 value in the question always stands for the same value in the document.
 
+A window of placeholders alone would fit any table of numbers, so windows with hardly any
+ordinary word are looked up with their values.
+
 A capital at the start of a sentence may begin a name or any other word. Texts are
 therefore read twice: with these words as they are, and with placeholders for them.
 
@@ -30,6 +33,8 @@ from taxastat.llm.text_hashing import Words, mix, range_hashes, split_words, tex
 from taxastat.session import cut_lineage
 
 WINDOW = 8
+#: Ordinary words that a window needs; with fewer, its numbers, names and units have to be the question's own.
+ORDINARY = 2
 #: Windows of questions that are sent to the documents at once, on average.
 WINDOWS_PER_BLOCK = 500_000
 UNITS = (
@@ -126,28 +131,30 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
             for row, _, data, offsets in text_blocks(batch["text"]):
                 found = []
                 readings, literal, begins = template(data, offsets)
+                _, exact = literal.windows(size)
                 for reading, (words, kinds) in enumerate(readings):
                     at, hashes = words.windows(size)
-                    if reading == 0:
-                        first = hashes
-                    else:
-                        new = hashes != first
-                        at, hashes, first = at[new], hashes[new], first[new]
-                    found.append((reading, words, kinds, at, hashes, first))
+                    ordinary = np.concatenate([[0], np.cumsum(kinds == 0)])
+                    open_slots = ordinary[at + size] - ordinary[at] >= min(ORDINARY, size)
+                    hashes = np.where(open_slots, hashes, exact)
+                    first = hashes if reading == 0 else first
+                    new = hashes != first if reading else np.full(len(at), True)
+                    found.append((reading, words, kinds, at[new], hashes[new], first[new], open_slots[new]))
                 if short and size > 1:
                     at, counts, hashes = whole_sentences(literal, begins, range(1, size))
                     if wanted is None:
                         whole = literal.counts[literal.rows[at]] == counts
                         at, hashes = at[whole], hashes[whole]
-                    found.append((2, literal, None, at, hashes, hashes))
-                for reading, words, kinds, at, hashes, plain in found:
+                    found.append((2, literal, None, at, hashes, hashes, np.full(len(at), False)))
+                for reading, words, kinds, at, hashes, plain, open_slots in found:
                     if wanted is not None:
                         place = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
                         met = wanted[place] == hashes
-                        at, hashes, plain = at[met], hashes[met], plain[met]
+                        at, hashes, plain, open_slots = at[met], hashes[met], plain[met], open_slots[met]
                     owner = words.rows[at]
                     slots = [[bytes(data[words.starts[k]:words.ends[k]]).decode(errors="replace").lower()
-                              for k in range(a, a + size) if kinds[k]] if reading < 2 else [] for a in at]
+                              for k in range(a, a + size) if kinds[k]] if filled else []
+                             for a, filled in zip(at.tolist(), open_slots.tolist(), strict=True)]
                     yield pa.RecordBatch.from_arrays(
                         [batch["id"].take(pa.array(owner + row)), pa.array(at - words.first[owner]),
                          pa.array(np.full(len(at), reading)), pa.array(hashes.view(np.int64)),

@@ -85,6 +85,17 @@ def test_reparameterised_questions(spark, documents):
     assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in found.collect()} == {(1, 1, False), (2, 1, True)}
 
 
+def test_numbers_match_by_value(spark, documents):
+    asked = "Sort 12 7 9 3 15 8 2 11 6 10"
+    benchmark = spark.createDataFrame([(1, asked), (2, "COMPUTE THE SUM OF ALL EVEN NUMBERS BELOW NINETY")], "item_id long, text string")
+    table = " ".join(str(k * 7919 % 1000) for k in range(20_000))
+    given = {1: "The monthly rainfall was 14 8 9 2 17 3 4 12 6 11 mm in this valley.", 2: f"Now: {asked}.", 3: table, 4: f"{table} {asked}",
+             5: "WE WISH YOU ALL A VERY HAPPY NEW YEAR AND MANY MORE", 6: "COMPUTE THE SUM OF ALL EVEN NUMBERS BELOW NINETY"}
+    started = time.monotonic()
+    assert {tuple(r)[:2] for r in benchmark_leaks(documents(given), benchmark).collect()} == {(2, 1), (4, 1), (6, 2)}
+    assert time.monotonic() - started < 60
+
+
 def test_question_beside_its_variant(spark, documents):
     asked = "Tom buys 12 apples and 5 pears for 30 euros, then gives 7 apples to his sister Ann. How many are left?"
     other = asked.replace("12", "17").replace(" 5 ", " 8 ").replace("30", "45").replace("7 apples to", "9 apples to").replace("Ann", "Eve")
