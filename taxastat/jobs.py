@@ -70,7 +70,7 @@ def red_list_changes_between_releases_job(spark: SparkSession, root: str) -> Dat
 def regional_taxa_not_listed_job(spark: SparkSession, root: str) -> DataFrame:
     """Taxa with regional statuses that the species list lacks, with the reason."""
     i = Inputs(spark, root)
-    return releases.taxa_not_listed(region_table.build_regional_statuses(i), i.taxonomy)
+    return releases.taxa_not_listed(region_table.regional_presence(i), i.taxonomy)
 
 
 def national_protection_job(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +239,7 @@ def unprotected_threatened_taxa_job(spark: SparkSession, root: str) -> DataFrame
 
     i = Inputs(spark, root)
     return reports.unprotected_threatened_taxa(
-        species.build_species_list(i), region_table.regional_statuses(i, ordered=False)
+        species.build_species_list(i), region_table.regional_presence(i)
     )
 
 
@@ -252,7 +252,7 @@ def red_list_matrix_job(spark: SparkSession, root: str) -> DataFrame:
 def region_summary_job(spark: SparkSession, root: str) -> DataFrame:
     from taxastat.plans import reports
 
-    return reports.region_summary(region_table.regional_statuses(Inputs(spark, root), ordered=False))
+    return reports.region_summary(region_table.regional_presence(Inputs(spark, root)))
 
 
 def regional_vs_national_red_list_job(spark: SparkSession, root: str) -> DataFrame:
@@ -275,7 +275,7 @@ def determinant_by_region_group_job(spark: SparkSession, root: str) -> DataFrame
     from taxastat.plans import reports
 
     i = Inputs(spark, root)
-    return reports.determinant_by_region_group(regional.determinant_species(i.register, i.territories), i.taxonomy)
+    return reports.determinant_by_region_group(regional.determinant_taxa(i.register, i.territories), i.taxonomy)
 
 
 def department_protection_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -297,7 +297,7 @@ def regional_status_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 
     i = Inputs(spark, root)
     return reports.regional_status_coverage(
-        region_table.regional_statuses(i, ordered=False), taxonomy.published_taxa(i.taxonomy),
+        region_table.regional_presence(i), taxonomy.published_taxa(i.taxonomy),
         territories.territory_hierarchy(i.territories),
     )
 

@@ -131,6 +131,11 @@ def regional_seasonal_red_list(register: DataFrame, dep: DataFrame, paca: DataFr
     return patched.unionByName(fallback.select("REGION", "CD_REF", *SEASONAL_COLUMNS))
 
 
+def determinant_taxa(register: DataFrame, dep: DataFrame) -> DataFrame:
+    """The distinct (REGION, CD_REF) of the determinant species, without their conditions."""
+    return bridged_rows(register, dep, [C.DETERMINANT]).select("REGION", "CD_REF").distinct()
+
+
 def department_rows(register: DataFrame, dep: DataFrame) -> DataFrame:
     """Departmental protections matched to every territory row naming their department.
 

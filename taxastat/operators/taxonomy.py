@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,48 +132,32 @@ def accepted_name_closure(taxa: DataFrame) -> DataFrame:
     when an id points at no name (``hops`` = moves before it), "cycle" when a
     name would be reached twice (``final_ref`` and ``hops`` null).
 
-    Pointer doubling: each round every unresolved name jumps to the pointer of
-    the name it points at, so a chain of length L resolves in log2(L) joins.
-    Names still unresolved once the pointers have made more moves than there
-    are names lie on or lead into a cycle.
+    Names that are accepted, point at an accepted name or at none are settled by one join.
+    The others, the frontier, point at a synonym, and all rounds work on them alone. In
+    each round every open name jumps to the pointer of the name it points at, so a chain of
+    n synonyms takes log2(n) rounds. As long as a chain is open, each round reaches the end
+    of some of its names. A round that settles no name therefore leaves only names on
+    cycles or leading into them.
     """
     names = taxa.select("CD_NOM", "CD_REF")
-    target = names.select(F.col("CD_NOM").alias("_t_nom"), F.col("CD_REF").alias("_t_ref"))
-    first = names.join(target, names.CD_REF == target._t_nom, "left")
-    state = first.select(
-        F.col("CD_NOM").alias("node"),
-        F.when(F.col("CD_REF") == F.col("CD_NOM"), F.lit("accepted"))
-        .when(F.col("_t_nom").isNull(), F.lit("dangling")).alias("status"),
-        F.when(F.col("CD_REF") == F.col("CD_NOM"), F.col("CD_NOM")).alias("final_ref"),
-        F.col("CD_REF").alias("ptr"),
-        F.when((F.col("CD_REF") == F.col("CD_NOM")) | F.col("_t_nom").isNull(), F.lit(0))
-        .otherwise(F.lit(1)).alias("hops"),
-    )
-    state = cut_lineage(state)
-    total = state.count()
-    pending = state.where(F.col("status").isNull()).count()
-    max_rounds = max(1, math.ceil(math.log2(max(total, 2)))) + 1
-    rounds = 0
-    while pending and rounds < max_rounds:
-        look = state.select(
-            F.col("node").alias("_l_node"), F.col("status").alias("_l_status"),
-            F.col("final_ref").alias("_l_final"), F.col("ptr").alias("_l_ptr"), F.col("hops").alias("_l_hops"),
-        )
-        open_ = state.where(F.col("status").isNull())
-        done = state.where(F.col("status").isNotNull())
-        moved = open_.join(look, open_.ptr == look._l_node, "left").select(
-            "node",
-            F.col("_l_status").alias("status"),
-            F.col("_l_final").alias("final_ref"),
-            F.when(F.col("_l_status").isNull(), F.col("_l_ptr")).otherwise(F.col("ptr")).alias("ptr"),
-            (F.col("hops") + F.col("_l_hops")).alias("hops"),
-        )
-        state = cut_lineage(done.unionByName(moved))
-        pending = state.where(F.col("status").isNull()).count()
-        rounds += 1
-    return state.select(
-        F.col("node").alias("CD_NOM"),
-        F.col("final_ref"),
-        F.when(F.col("status").isNotNull(), F.col("hops")).cast("int").alias("hops"),
-        F.coalesce(F.col("status"), F.lit("cycle")).alias("status"),
-    )
+    target = names.select(F.col("CD_NOM").alias("_known"), (F.col("CD_REF") == F.col("CD_NOM")).alias("_accepted"))
+    first = names.join(target, names.CD_REF == target._known, "left").withColumn("status", F.when(
+        F.col("_known").isNull(), "dangling").when(F.col("_accepted"), "accepted"))
+    settled = first.where("status is not null").select(
+        "CD_NOM", F.when(F.col("status") == "accepted", F.col("CD_REF")).alias("final_ref"),
+        F.when((F.col("CD_REF") == F.col("CD_NOM")) | (F.col("status") == "dangling"), 0).otherwise(1).alias("hops"), "status")
+    frontier = cut_lineage(first.where("status is null").select("CD_NOM", F.col("CD_REF").alias("ptr")))
+    ahead = settled.withColumnsRenamed({c: f"_{c}" for c in settled.columns})
+    state = cut_lineage(frontier.join(ahead, F.col("ptr") == F.col("_CD_NOM"), "left").select(
+        "CD_NOM", "ptr", F.col("_final_ref").alias("final_ref"), (F.coalesce("_hops", F.lit(0)) + 1).alias("hops"), F.col("_status").alias("status")))
+    before, pending = None, state.where("status is null").count()
+    while pending and pending != before:
+        ahead = state.withColumnsRenamed({c: f"_{c}" for c in state.columns})
+        moved = state.where("status is null").join(ahead, F.col("ptr") == F.col("_CD_NOM")).select(
+            "CD_NOM", F.col("_ptr").alias("ptr"), F.col("_final_ref").alias("final_ref"), (F.col("hops") + F.col("_hops")).alias("hops"),
+            F.col("_status").alias("status"))
+        state = cut_lineage(state.where("status is not null").unionByName(moved))
+        before, pending = pending, state.where("status is null").count()
+    return settled.unionByName(state.select(
+        "CD_NOM", "final_ref", F.when(F.col("status").isNotNull(), F.col("hops")).alias("hops"),
+        F.coalesce("status", F.lit("cycle")).alias("status")))

@@ -7,14 +7,16 @@ plain Python computation over the published tables it summarises.
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from frames import make_inputs, status, taxon
 from taxastat import jobs
 from taxastat.operators import quality, taxonomy
 from taxastat.plans import reports
-from taxastat.plans.regional_statuses import regional_statuses
+from taxastat.plans.regional_statuses import PRESENCE_COLUMNS, regional_presence, regional_statuses
 from taxastat.plans.species_list import species_list
+from taxastat.sources.tables import Inputs
 
 DEPT = "Protection départementale"
 
@@ -141,3 +143,11 @@ def test_regional_red_list_matrix_equals_python_count(spark, folder):
     got = {(r.REGION, r.Groupe, r.category): r.n_taxa for r in jobs.regional_red_list_matrix_job(spark, root).collect()}
     assert got == dict(expected)
     assert got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_presence_equals_the_statuses_of_the_regional_table(spark, folder):
+    inputs = Inputs(spark, data_dir(folder))
+    table, presence = regional_statuses(inputs, ordered=False), regional_presence(inputs)
+    there = table.select("REGION", "CD_REF", *[F.when(F.col(c).isNotNull(), True).alias(c) for c in PRESENCE_COLUMNS])
+    assert Counter(map(tuple, presence.collect())) == Counter(map(tuple, there.collect()))
