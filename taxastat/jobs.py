@@ -67,6 +67,13 @@ def red_list_changes_between_releases_job(spark: SparkSession, root: str) -> Dat
     return releases.red_list_changes(i.register, i.previous_register, i.name_ids())
 
 
+def edition_updates_job(spark: SparkSession, root: str) -> DataFrame:
+    """The keys whose published rows differ from the previous release; writes the rows to send."""
+    from taxastat.plans.edition_updates import edition_updates
+
+    return edition_updates(Inputs(spark, root), _folder_of(spark, "updates", root))
+
+
 def regional_taxa_not_listed_job(spark: SparkSession, root: str) -> DataFrame:
     """Taxa with regional statuses that the species list lacks, with the reason."""
     i = Inputs(spark, root)

@@ -16,6 +16,7 @@ from taxastat.sources.normalize import trim_text
 from taxastat.sources.ordinal import read_parquet_ordered
 
 TAXONOMY = "taxref"
+PREVIOUS_TAXONOMY = "taxref_previous"
 REGISTER = "bdc"
 PREVIOUS_REGISTER = "bdc_previous"
 TERRITORIES = "dep"
