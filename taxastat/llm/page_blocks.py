@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -32,13 +33,24 @@ class Block:
     main: bool
 
 
-def _place(tag: str, attributes: str) -> tuple[str, ...]:
+@dataclass
+class Element:
+    """An open element. All but its tag holds for what is inside, elements around it included."""
+
+    tag: str = ""
+    features: frozenset[str] = frozenset()
+    main: bool = False
+    linked: bool = False
+    block_tag: str = ""
+
+
+def _place(tag: str, attributes: str) -> set[str]:
     """Features of everything inside an element."""
     found = {f"<{tag}"}
     if attributes:
         for value in NAMES.findall(attributes):
             found.update(f".{part.lower()}" for part in PARTS.findall(value))
-    return tuple(sorted(found))
+    return found
 
 
 def _look(text: str, linked: int, tag: str) -> list[str]:
@@ -64,23 +76,24 @@ def page_blocks(html: str | None) -> list[Block]:
     blocks: list[Block] = []
     pieces: list[str] = []
     linked, html = 0, html or ""
-    stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
+    stack, opened = [Element()], Counter()
     landmark = False
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            tag = next((t for t, *_ in reversed(stack) if t not in INLINE), "")
-            blocks.append(Block(text, [*{f for _, fs, _ in stack for f in fs}, *_look(text, linked, tag)], stack[-1][2]))
+            inside = stack[-1]
+            blocks.append(Block(text, [*inside.features, *_look(text, linked, inside.block_tag)], inside.main))
         pieces.clear()
         linked = 0
 
     def close(tag: str, upto: tuple[str, ...] = ()) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in upto:
+        for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
+            if stack[depth].tag in upto:
                 return
-            if stack[depth][0] == tag:
+            if stack[depth].tag == tag:
+                opened.subtract(e.tag for e in stack[depth:])
                 del stack[depth:]
                 return
 
@@ -90,7 +103,7 @@ def page_blocks(html: str | None) -> list[Block]:
         stop = found.start() if found else len(html)
         if stop > at:
             pieces.append(html[at:stop])
-            if any(t == "a" for t, *_ in stack):
+            if stack[-1].linked:
                 linked += stop - at
         if not found:
             break
@@ -114,7 +127,12 @@ def page_blocks(html: str | None) -> list[Block]:
             if tag in CLOSES:
                 close(tag, CLOSES[tag])
             landmark |= tag in ("article", "main")
-            stack.append((tag, _place(tag, attributes), stack[-1][2] or bool(MARK.search(attributes))))
+            around, place = stack[-1], _place(tag, attributes)
+            # Elements that add nothing share one set, so deep nesting costs no more than flat pages.
+            features = around.features if place <= around.features else around.features | place
+            stack.append(Element(tag, features, around.main or bool(MARK.search(attributes)), around.linked or tag == "a",
+                                 around.block_tag if tag in INLINE else tag))
+            opened[tag] += 1
     end_block()
     for k, block in enumerate(blocks):
         if landmark:

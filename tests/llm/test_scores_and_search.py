@@ -133,6 +133,12 @@ def test_main_text():
     assert extract_text(None, model) == extract_text("<", model) == ""
 
 
+def test_deeply_nested_page_takes_seconds():
+    started = time.monotonic()
+    blocks = page_blocks("<div class='a'>x" * 100_000 + "</i>" * 100_000)
+    assert len(blocks) == 100_000 and time.monotonic() - started < 30
+
+
 def test_curriculum_meets_targets(spark):
     rng = random.Random(3)
     rows = [(k, " ".join(["w"] * rng.randint(0, 40)) or None, s) for k, s in enumerate(["a"] * 50 + ["b"] * 400 + ["c"] * 100 + [None] * 30)]
