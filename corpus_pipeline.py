@@ -59,11 +59,20 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, folder: str) ->
     """A row for each time that training reads a document, in that order.
 
     ``position`` is the moment of training, 0 to 1, and ``words`` how much is read. A
-    source over its target weight is read in part, one below it up to three times.
+    source over its target weight is read in part, one below it up to three times. Where
+    the documents have columns of these names, the new ones are called ``mix_position`` and ``mix_words``.
     """
+    position, words = _free_name("position", docs.columns), _free_name("words", docs.columns)
     plan = curriculum(docs, whole_rows=True).select("document", F.explode(F.arrays_zip("positions", "reads")).alias("read"))
-    return plan.select(
-        "document.*", F.col("read.positions").alias("position"), F.col("read.reads").alias("words")).orderBy("position", "doc_id")
+    return plan.orderBy("read.positions", "document.doc_id").select(
+        "document.*", F.col("read.positions").alias(position), F.col("read.reads").alias(words))
+
+
+def _free_name(name: str, taken: list[str]) -> str:
+    """``name``, or with ``mix_`` before it where the documents have a column of that name."""
+    while name.lower() in map(str.lower, taken):
+        name = f"mix_{name}"
+    return name
 
 
 STAGES = [
