@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxastat.llm.components import components
+from taxastat.llm.integer_vectors import by_length
 from taxastat.llm.near_duplicates import smallest_reachable
 from taxastat.session import cut_lineage
 
@@ -46,7 +47,7 @@ def codebook(points: np.ndarray, codes: int, rng: np.random.Generator, passes: i
     for _ in range(passes):
         nearest = distances(points, centres).argmin(axis=1)
         count = np.bincount(nearest, minlength=codes)
-        sums = np.stack([np.bincount(nearest, points[:, d], codes) for d in range(points.shape[1])], axis=1)
+        sums = np.array([np.bincount(nearest, column, codes) for column in points.T]).reshape(-1, codes).T
         centres = np.where(count[:, None] > 0, sums / np.maximum(count, 1)[:, None], centres)
     return centres
 
@@ -103,34 +104,40 @@ def fit_index(units: np.ndarray, rows: int, threshold: float, recall: float = TA
         reach = min(codes * codes, reach * 4)
 
 
-def comparable(vectors: DataFrame) -> DataFrame:
-    """Rows with a label and a vector of finite numbers, not all zero, of the usual length."""
-    good = vectors.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.forall(
-        "embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0))
-    usual = good.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return good.where(F.size("embedding") == (usual["size"] if usual else 0)).select("vec_id", "label", "embedding")
-
-
 def linked_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id.
 
-    Vectors with equal labels link at a cosine of ``threshold`` or more. Vectors without
-    a label, and null, zero, unusually long or short ones or ones with null or
-    non-finite components, link with nothing and are their own component.
+    Vectors of one length with equal labels link at a cosine of ``threshold`` or more. Vectors
+    without a label, and null or zero ones or ones with null or non-finite components, link
+    with nothing and are their own component. Repeated rows count each as a vector.
     """
-    good = comparable(vectors)
+    good = vectors.where(F.col("label").isNotNull()).select("vec_id", "label", "embedding")
+    found = None
+    for length, _, rows in by_length(good):
+        some = _close_vectors(rows.where(F.exists("embedding", lambda x: x != 0)), length, threshold)
+        if some is not None:
+            found = some if found is None else found.unionByName(some)
+    if found is None:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    links = found.groupBy("vec_id").agg(F.sum("n").alias("links"))
+    joined = components(found.select("vec_id", "low")).toDF("vec_id", "component")
+    return vectors.select("vec_id").join(links, "vec_id", "left").join(joined, "vec_id", "left").select(
+        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component_id"))
+
+
+def _close_vectors(good: DataFrame, size: int, threshold: float) -> DataFrame | None:
+    """(vec_id, n, low) for each cell in which a vector has links: their number and the smallest id reached there."""
     rows = good.count()
-    alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if not rows:
-        return alone
+        return None
     share = int(min(1.0, SAMPLE_ROWS / rows) * 1_000_000)
     drawn = good.where(F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(1_000_000)) < share)
     sample = drawn.orderBy("vec_id").toPandas() if share else good.limit(1).toPandas()
     if not len(sample):
         sample = good.orderBy("vec_id").limit(1000).toPandas()
-    size = len(sample["embedding"][0])
     index = fit_index(unit_rows(pa.array(list(sample["embedding"])), size), rows, threshold)
-    shared = vectors.sparkSession.sparkContext.broadcast(index)
+    shared = good.sparkSession.sparkContext.broadcast(index)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,9 +172,4 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
         some = close.any(axis=1)
         return pa.table({"vec_id": ids[some], "n": close.sum(axis=1)[some], "low": ids[smallest_reachable(close)][some]})
 
-    found = cut_lineage(dealt.groupBy("label", "cell", "low", "high").applyInArrow(compare, "vec_id long, n long, low long"))
-    links = found.groupBy("vec_id").agg(F.sum("n").alias("links"))
-    joined = components(found.select("vec_id", "low")).toDF("vec_id", "component")
-    return vectors.select("vec_id").join(links, "vec_id", "left").join(joined, "vec_id", "left").select(
-        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"))
+    return cut_lineage(dealt.groupBy("label", "cell", "low", "high").applyInArrow(compare, "vec_id long, n long, low long"))

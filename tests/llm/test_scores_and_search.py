@@ -60,18 +60,31 @@ def test_folding_undoes_disguise():
     assert fold("2024 a") == " a " and fold(None) == "  "
 
 
-def test_vector_links(spark):
-    rng = np.random.default_rng(4)
-    base = rng.normal(size=(60, 16))
-    rows = [(k, (base[k // 5] + 0.12 * rng.normal(size=16)).tolist(), int(k // 5 % 3)) for k in range(300)]
+@pytest.mark.parametrize("per_cell, block", [(500, 2_000), (8, 20)])
+def test_vector_links(spark, monkeypatch, per_cell, block):
+    """One cell, and many cells compared in blocks; vectors of two lengths."""
+    monkeypatch.setattr("taxastat.llm.vector_links.VECTORS_PER_CELL", per_cell)
+    monkeypatch.setattr("taxastat.llm.vector_links.BLOCK", block)
+    rng, rows = np.random.default_rng(4), []
+    for size, first, count in ((16, 0, 400), (10, 1000, 60)):
+        base = rng.normal(size=(count // 5, size))
+        rows += [(first + k, (base[k // 5] + 0.12 * rng.normal(size=size)).tolist(), int(k // 5 % 3)) for k in range(count)]
     odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, rows[0][1], None), (904, [1.0, None], 1), (905, [1.0], 1)]
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in linked_vectors(
         spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()}
-    x = np.array([r[1] for r in rows])
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
-    same = np.array([r[2] for r in rows])
-    close = (x @ x.T >= 0.93) & (same[:, None] == same[None, :])
-    assert sum(got[k][0] for k in range(300)) >= 0.99 * (close.sum() - 300) > 0
+    unit = {k: np.array(v) / np.linalg.norm(v) for k, v, _ in rows}
+    label = {k: x for k, _, x in rows}
+    near = {a: [b for b in unit if b != a and label[a] == label[b] and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.93] for a in unit}
+    assert all(got[k][0] <= len(near[k]) for k in near)
+    assert sum(got[k][0] for k in near) >= 0.99 * sum(map(len, near.values())) > 0
+    for k in near:  # no group is larger than what links reach
+        seen, todo = {k}, [k]
+        while todo:
+            new = set(near[todo.pop()]) - seen
+            seen |= new
+            todo += new
+        assert got[k][1] in seen and got[k][1] <= k
+    assert sum(got[k][1] == min([k, *near[k]]) for k in near) > 0.95 * len(near) and any(k > 1000 and n for k, (n, _) in got.items())
     assert all(got[k] == (0, k) for k in range(900, 906))
 
 
