@@ -73,6 +73,30 @@ def test_repeated_long_lines(documents):
     assert got == given | {2: f"c\nd\n{wide}", 3: "", 4: "", 5: f"{long} x"}
 
 
+def lines_seen_earlier(texts, run):
+    """The texts without repeated runs and long lines, comparing every window with all others."""
+    places = {}
+    for doc, text in sorted(texts.items()):
+        lines = [(at, line.strip()) for at, line in enumerate((text or "").split("\n")) if line.strip()]
+        windows = [lines[i:i + run] for i in range(len(lines) - run + 1)] + [[x] for x in lines if len(x[1].split()) >= 20]
+        for window in windows:
+            places.setdefault(tuple(line for _, line in window), []).append((doc, [at for at, _ in window]))
+    gone = set()
+    for found in places.values():
+        first = min(found)
+        gone |= {(doc, at) for doc, window in found if first[0] < doc or first[1][-1] < window[0] for at in window}
+    return {doc: text and "\n".join(x for at, x in enumerate(text.split("\n")) if (doc, at) not in gone)
+            for doc, text in texts.items()}
+
+
+@pytest.mark.parametrize("run", [1, 2, 3, 4])
+def test_repeated_lines_equal_brute_force(documents, run):
+    rng = random.Random(run)
+    lines = [*"abcdefgh", "", " ", " ".join(f"w{k}" for k in range(25))]
+    given = {k: "\n".join(rng.choices(lines, k=rng.randint(0, 12))) for k in range(60)} | {60: None}
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(given), run).collect()} == lines_seen_earlier(given, run)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(5, k) for k in range(6, 40)] + [(7, 7), (200, 201), (201, 200)]
     got = {r[0]: r[1] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
