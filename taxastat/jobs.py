@@ -7,7 +7,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxastat.operators import national, regional, releases, taxonomy, territories
+from taxastat.operators import national, rank_protection, regional, releases, succession, taxonomy, territories
 from taxastat.plans import legal_texts as legal
 from taxastat.plans import regional_statuses as region_table
 from taxastat.plans import species_list as species
@@ -67,6 +67,18 @@ def red_list_changes_between_releases_job(spark: SparkSession, root: str) -> Dat
     return releases.red_list_changes(i.register, i.previous_register, i.name_ids())
 
 
+def taxon_succession_job(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each taxon of the previous taxonomy release."""
+    i = Inputs(spark, root)
+    return succession.taxon_succession(i.previous_taxonomy.select("CD_NOM", "CD_REF"), i.name_ids())
+
+
+def protection_across_ranks_job(spark: SparkSession, root: str) -> DataFrame:
+    """National protections of each taxon and of the taxa above and below it."""
+    i = Inputs(spark, root)
+    return rank_protection.protection_across_ranks(i.taxonomy, i.register)
+
+
 def edition_updates_job(spark: SparkSession, root: str) -> DataFrame:
     """The keys whose published rows differ from the previous release; writes the rows to send."""
     from taxastat.plans.edition_updates import edition_updates

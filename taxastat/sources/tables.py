@@ -67,6 +67,11 @@ class Inputs:
     def taxonomy(self) -> DataFrame:
         return self._clean(self.raw(TAXONOMY))
 
+    @cached_property
+    def previous_taxonomy(self) -> DataFrame:
+        """The taxonomy one release earlier."""
+        return self._clean(self.raw(PREVIOUS_TAXONOMY))
+
     @cached_property
     def register(self) -> DataFrame:
         return self._clean(self.raw(REGISTER))

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 
 from taxastat.oracle import reference_sql
-from taxastat.sources.tables import PREVIOUS_REGISTER, TABLES, table_path
+from taxastat.sources.tables import PREVIOUS_REGISTER, PREVIOUS_TAXONOMY, TABLES, table_path
 
 
 def _norm(v):
@@ -20,7 +20,7 @@ def _norm(v):
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in [*TABLES, PREVIOUS_REGISTER]:
+    for name in [*TABLES, PREVIOUS_REGISTER, PREVIOUS_TAXONOMY]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
