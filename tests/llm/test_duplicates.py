@@ -43,8 +43,9 @@ def test_repeated_passages(documents, texts):
     assert {r[0]: tuple(r[1:]) for r in remove_repeats(documents(texts)).collect()} == want
 
 
-@pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
-def test_near_duplicates(documents, texts, size, percent):
+@pytest.mark.parametrize("size, percent, block", [(3, 85, 1_500), (5, 80, 1_500), (3, 85, 7)])
+def test_near_duplicates(documents, texts, monkeypatch, size, percent, block):
+    monkeypatch.setattr("taxastat.llm.near_duplicates.BLOCK_SETS", block)
     sets = {}
     for k, t in texts.items():
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
