@@ -105,18 +105,14 @@ def unmatched_territories(register: DataFrame, dep: DataFrame) -> DataFrame:
     Departmental protections must name a department; the others may name any
     department, former or current region.
     """
-    all_names = broadcast_if_bounded(_names(dep, ["dep", "anc_reg", "reg"]), dep, 3)
-    departments = broadcast_if_bounded(_names(dep, ["dep"]), dep, 1)
-    others = register.where(
-        F.col("LB_TYPE_STATUT").isin(C.REGIONAL_PROTECTION, C.REGIONAL_RED_LIST, C.DETERMINANT)
-    ).join(all_names, "LB_ADM_TR", "left_anti")
-    dept = register.where(F.col("LB_TYPE_STATUT") == F.lit(C.DEPARTMENTAL_PROTECTION)).join(
-        departments, "LB_ADM_TR", "left_anti"
-    )
-    return (
-        others.unionByName(dept)
-        .groupBy("LB_TYPE_STATUT", "LB_ADM_TR").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-    )
+    used = register.where(F.col("LB_TYPE_STATUT").isin(
+        C.REGIONAL_PROTECTION, C.REGIONAL_RED_LIST, C.DETERMINANT, C.DEPARTMENTAL_PROTECTION,
+    )).groupBy("LB_TYPE_STATUT", "LB_ADM_TR").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    departments = _names(dep, ["dep"]).withColumn("department", F.lit(True))
+    known = _names(dep, ["dep", "anc_reg", "reg"]).join(departments, "LB_ADM_TR", "left").withColumn("known", F.lit(True))
+    allowed = F.when(F.col("LB_TYPE_STATUT") == C.DEPARTMENTAL_PROTECTION, F.col("department")).otherwise(F.col("known"))
+    return used.join(broadcast_if_bounded(known, dep, 3), "LB_ADM_TR", "left").where(allowed.isNull()).select(
+        "LB_TYPE_STATUT", "LB_ADM_TR", "n_rows")
 
 
 def repeated_ids(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
