@@ -4,7 +4,8 @@ Two names differ by one typing error at most if they become equal when up to one
 is removed from each. Names without an exact match are therefore joined on hashes of
 themselves and of all their one-character removals, and the pairs are then measured. A
 removal is shared by few names, those that add one letter to it, so no key grows with the
-taxonomy.
+taxonomy. A name has about as many removals as characters, which Spark's size estimates don't
+see: these joins name the sort-merge join, so that no table of removals is broadcast.
 """
 
 from __future__ import annotations
@@ -45,10 +46,10 @@ def match_names(listed: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """
     names = cut_lineage(known_names(taxonomy))
     typed = cut_lineage(listed.select("typed").where("typed is not null").distinct().join(
-        names, F.col("typed") == F.col("name"), "left"))
+        names.hint("merge"), F.col("typed") == F.col("name"), "left"))
     unknown = typed.where("name is null").select("typed")
     near = unknown.withColumn("key", F.explode(removal_hashes("typed"))).join(
-        names.withColumn("key", F.explode(removal_hashes("name"))), "key").where(F.levenshtein("typed", "name", 1) == 1)
+        names.withColumn("key", F.explode(removal_hashes("name"))).hint("merge"), "key").where(F.levenshtein("typed", "name", 1) == 1)
     near = near.groupBy("typed").agg(F.sort_array(F.collect_set("name")).alias("candidates"),
                                      F.min("low").alias("low"), F.max("high").alias("high"))
     exact = typed.where("name is not null").select("typed", F.lit(0).alias("distance"), F.array("name").alias("candidates"), "low", "high")

@@ -1,5 +1,7 @@
 """Field lists and observations on small made-up tables."""
 
+import re
+
 from taxastat import config as C
 from taxastat.operators.name_matching import match_names
 from taxastat.operators.observations import protect_observations
@@ -7,6 +9,11 @@ from taxastat.operators.observations import protect_observations
 from frames import make_inputs, status, taxon
 
 
+def joins_on(df, key):
+    """The kinds of join in the plan whose left key is ``key``."""
+    return set(re.findall(rf"(\w+Join) \[{key}#", df._jdf.queryExecution().sparkPlan().toString()))
+
+
 def test_names_with_one_typing_error(spark):
     names = {1: "Rana  alba", 2: " Rana alta", 3: "Rana alba", 4: "Bufo é", 5: None, 6: "", 7: "ab", 8: "𝒳b"}
     taxonomy = make_inputs(spark, taxref=[taxon(k) for k in names]).taxonomy
@@ -20,6 +27,13 @@ def test_names_with_one_typing_error(spark):
         "Buf": (None, [], None), "b": (1, ["ab", "𝒳b"], None), "ba": (None, [], None), "": (None, [], None), "ab": (0, ["ab"], 7)}
 
 
+def test_removals_of_names_are_not_broadcast(spark, scratch):
+    make_inputs(spark, taxref=[taxon(k) for k in range(1, 9)]).taxonomy.write.parquet(f"{scratch}/taxa")
+    taxonomy = spark.read.parquet(f"{scratch}/taxa")  # of known, small size
+    matched = match_names(taxonomy.selectExpr("concat(LB_NOM, '0') as typed"), taxonomy)
+    assert joins_on(matched, "key") == {"SortMergeJoin"}
+
+
 def test_protections_at_the_place_of_an_observation(spark):
     dep = [("Ain", "Rhône-Alpes", "ARA"), ("Ain", "Rhône-Alpes", "ARA"), ("Nord", "", "HDF"), ("Guyane", "Guyane", "Guyane")]
     bdc = [status(1, C.NATIONAL_PROTECTION, "France", "N1"), status(1, C.NATIONAL_PROTECTION, "France métropolitaine", "N1"),
