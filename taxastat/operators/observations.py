@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxastat import config as C
-from taxastat.functions.sizing import broadcast_if_bounded, broadcast_if_small
+from taxastat.functions.sizing import broadcast_if_bounded
 
 PROTECTION_TYPES = [C.NATIONAL_PROTECTION, C.REGIONAL_PROTECTION, C.DEPARTMENTAL_PROTECTION]
 #: Stands for every department in the rows of national statuses.
@@ -55,8 +55,9 @@ def protect_observations(observations: DataFrame, register: DataFrame, dep: Data
     whether the taxon is determinant for sites of ecological interest there.
 
     Observations are made in metropolitan France. Those of unknown taxa have no codes.
+    A taxon's row holds its codes for each department, so these rows are too wide to broadcast.
     """
-    taxa = broadcast_if_small(local_statuses(register, dep).withColumnRenamed("CD_REF", "_taxon"))
+    taxa = local_statuses(register, dep).withColumnRenamed("CD_REF", "_taxon").hint("merge")
     here = F.coalesce(F.try_element_at("places", F.col("department")), F.try_element_at("places", F.lit(EVERYWHERE)))
     return observations.join(taxa, F.col("CD_REF") == F.col("_taxon"), "left").withColumn("_here", here).select(
         *observations.columns, F.coalesce("_here.protections", F.array().cast("array<string>")).alias("protections"),

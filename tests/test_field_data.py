@@ -49,3 +49,9 @@ def test_protections_at_the_place_of_an_observation(spark):
         (1, "Ain", "x", ["A", "B", "N1"], True), (1, "Ain", "x", ["A", "B", "N1"], True), (1, "Nord", "x", ["N1"], False),
         (2, "Ain", "x", [], False), (3, "Nord", "x", ["H"], False), (3, "Ain", "x", [], False), (None, "Ain", "x", [], False),
         (9, None, "x", [], False), (1, None, "x", ["N1"], False)], key=str)
+
+
+def test_statuses_of_all_taxa_are_not_broadcast(spark):
+    i = make_inputs(spark, bdc=[status(1, C.NATIONAL_PROTECTION, "France", "N1")], dep=[("Ain", "Rhône-Alpes", "ARA")])
+    seen = spark.createDataFrame([(1, "Ain")], "CD_REF long, department string")
+    assert joins_on(protect_observations(seen, i.register, i.territories), "CD_REF") == {"SortMergeJoin"}
