@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from taxastat import config as C
 from taxastat.functions.groups import group_of
-from taxastat.functions.sizing import broadcast_if_bounded
+from taxastat.functions.sizing import broadcast_if_bounded, broadcast_if_small
 from taxastat.operators.taxonomy import metropolitan_taxa
+from taxastat.session import cut_lineage
 from taxastat.sources.normalize import blank_to_null, string_columns
 
 
@@ -70,9 +71,16 @@ def synonym_status_loss(register: DataFrame, taxa: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct rows (values as given, null equal to null) occurring at least twice."""
+    """Distinct rows (values as given, null equal to null) occurring at least twice.
+
+    Rows are counted by their hash first, and only those whose hash repeats are compared on
+    all columns. So no task holds the texts of all distinct rows.
+    """
+    hashed = df.select(*columns, F.xxhash64(*columns).alias("_hash"))
+    repeated = cut_lineage(hashed.groupBy("_hash").count().where("count >= 2").select("_hash"))
     return (
-        df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+        hashed.join(broadcast_if_small(repeated), "_hash", "left_semi")
+        .groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select(*columns, F.col("copies").cast("bigint"))
     )

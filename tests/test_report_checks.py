@@ -230,3 +230,12 @@ def test_legal_texts_text_reads_back_as_the_table(spark, folder):
     assert [r.line_no for r in lines] == list(range(1, len(texts) + 2))
     assert lines[0].line == '"LB_TYPE_STATUT";"CODE_STATUT";"LABEL_STATUT"'
     assert [parse_record(r.line) for r in lines[1:]] == [list(r) for r in texts]
+
+
+def test_only_rows_with_repeated_hashes_are_compared_as_text(spark):
+    from taxastat.operators.quality import duplicate_rows
+
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (None, "a"), (None, "a"), (1, None), (2, "a")], "n long, t string")
+    found = duplicate_rows(rows, ["n", "t"])
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "a", 2), (None, "a", 3)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
