@@ -304,3 +304,13 @@ def test_csv_keeps_na_code_apart_from_missing_value(spark):
         'NA;"say ""hi""";2',
         '" lead";"a;b";NA',
     ]
+
+
+def test_departmental_text_is_written_out_after_joins_and_sorts(spark):
+    remark = 'a "b"'
+    bdc = [status(1, C.DEPARTMENTAL_PROTECTION, "Ain", "X", remark)] * 3 + [status(2, C.DEPARTMENTAL_PROTECTION, "Ain", "Y")]
+    table = regional_statuses(make_inputs(spark, bdc=bdc, dep=[("Ain", "Rhône-Alpes", "ARA")]))
+    rows = {r["CD_REF"]: (r["PD"], r["PD_det"]) for r in table.collect()}
+    assert rows == {1: (", ".join(["Ain : X , X , X"] * 3), ", ".join([remark] * 9)), 2: ("Ain : Y", None)}
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("concat_ws") <= plan.rindex("concat_ws(") < plan.index("Sort ")
