@@ -63,6 +63,7 @@ def test_consolidation_writes_layers_and_text_copies(spark):
         "legal_texts": (legal_texts(inputs.register, inputs.territories), LEGAL_TEXT_COLUMNS),
     }
     layers = published_layers(spark, out)
+    assert spark.read.parquet(f"{out}/published").select("number").distinct().count() == 1  # switched together
     for layer, (df, columns) in expected.items():
         rows = built_rows(df, columns)
         assert stored_rows(spark, layers[layer], columns) == rows
