@@ -314,3 +314,16 @@ def test_departmental_text_is_written_out_after_joins_and_sorts(spark):
     assert rows == {1: (", ".join(["Ain : X , X , X"] * 3), ", ".join([remark] * 9)), 2: ("Ain : Y", None)}
     plan = table._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("concat_ws") <= plan.rindex("concat_ws(") < plan.index("Sort ")
+
+
+def test_records_are_made_in_the_step_that_writes_departmental_texts_out(spark):
+    from taxastat.plans.csv_export import render_record
+    from taxastat.plans.regional_statuses import REGIONAL_COLUMNS, build_regional_statuses, written_columns
+
+    bdc = [status(1, C.DEPARTMENTAL_PROTECTION, "Ain", "X", 'a "b"')] * 2
+    built = build_regional_statuses(make_inputs(spark, bdc=bdc, dep=[("Ain", "Rhône-Alpes", "ARA")])).localCheckpoint()
+    table = built.select(*written_columns())
+    records = table.select(render_record(table, REGIONAL_COLUMNS).alias("record"))
+    assert [r["record"].split(";")[12:14] for r in records.collect()] == [
+        ['"Ain : X , X, Ain : X , X"', '"' + ", ".join(['a ""b""'] * 4) + '"']]
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("Project") == 1
