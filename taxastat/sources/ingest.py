@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from taxastat.operators.regional import whole_number_id
 from taxastat.sources import delimited
 from taxastat.sources.normalize import trim_text
-from taxastat.sources.ordinal import file_place
+from taxastat.sources.ordinal import in_file_order
 from taxastat.sources.sinks import write_table, run_concurrently
 from taxastat.sources.tables import (
     AURA_BIRDS, BIRD_LIST_VALUES, BREEDING, PACA_BIRDS, PASSAGE, REGISTER, REGISTER_COLUMNS, TABLES, TAXONOMY,
@@ -117,7 +117,7 @@ def _write_table(records: DataFrame, out_root: str, name: str) -> str:
     counted = records.withColumn("_row", F.monotonically_increasing_id()).observe(
         found, F.coalesce(F.sum(F.size("_damage")), F.lit(0)).alias("damages"))
     whole = counted.where(~F.exists("_damage", lambda d: d["column"].isNull())).withColumn("_path", F.col("_metadata.file_path"))
-    ordered = whole.orderBy(*file_place("_path"), "_row").drop("_damage", "_metadata", "_path", "_row")
+    ordered = in_file_order(whole.drop("_damage", "_metadata"), "_path", "_row")
     path = write_table(ordered, out_root, f"{name}.parquet")
     listed = records.select(F.col("_metadata.file_path").alias("file"), F.explode("_damage").alias("damage")).select("file", "damage.*")
     # Spark skips the count where no row was left to write.

@@ -9,6 +9,8 @@ before it (files by part number). No global sort or ``row_number()`` is used.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,3 +53,38 @@ def with_ordinal(df: DataFrame, ord_col: str = "ord") -> DataFrame:
         .withColumn(ord_col, F.col("_ord_offset") + F.col("_ord_row"))
         .drop("_ord_file", "_ord_row", "_ord_offset")
     )
+
+
+def in_file_order(rows: DataFrame, file: str, row: str) -> DataFrame:
+    """Sort rows by the place of their ``file`` in its table, then by ``row``, a whole number; drop both columns.
+
+    Most rows follow the row before them already when they are read. Rows that do so are sorted
+    as one compressed block, which takes a fraction of the disk that single rows would.
+    """
+    given = rows.drop(file, row)
+    columns = given.columns
+
+    def pack(batches):
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            files, places = batch.column(file), batch.column(row).to_numpy()
+            codes = files.dictionary_encode().indices.to_numpy()
+            starts = np.flatnonzero((np.diff(places) != 1) | (np.diff(codes) != 0)) + 1
+            payload = batch.select(columns)
+            for start, end in zip([0, *starts], [*starts, batch.num_rows]):
+                if start == end:
+                    continue
+                block = pa.BufferOutputStream()
+                with pa.ipc.new_stream(block, payload.schema, options=options) as stream:
+                    stream.write_batch(payload.slice(start, end - start))
+                yield pa.RecordBatch.from_arrays(
+                    [files.slice(start, 1), pa.array([places[start]], pa.int64()), pa.array([block.getvalue().to_pybytes()])],
+                    ["file", "row", "block"])
+
+    def unpack(batches):
+        for batch in batches:
+            for block in batch.column("block"):
+                yield from pa.ipc.open_stream(block.as_buffer())
+
+    blocks = rows.mapInArrow(pack, "file string, row long, block binary").orderBy(*file_place("file"), "row")
+    return blocks.select("block").mapInArrow(unpack, given.schema)

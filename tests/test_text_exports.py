@@ -9,7 +9,7 @@ from taxastat.functions.text import fold_text
 from taxastat.operators.regional import whole_number_id
 from taxastat.operators.releases import taxa_not_listed
 from taxastat.sources import delimited, ingest
-from taxastat.sources.ordinal import file_place
+from taxastat.sources.ordinal import file_place, in_file_order
 
 
 def write(folder, name, text):
@@ -75,6 +75,14 @@ def test_part_files_follow_their_number(spark):
     assert got == ["part-10001-a.parquet", "part-99999-a.parquet", "part-100000-a.parquet"]
 
 
+def test_rows_are_sorted_by_file_and_row(spark):
+    rows = spark.range(60_000, numPartitions=3).selectExpr(
+        "concat('t/part-', 11 - id div 20000) as path", "id", "if(id % 7 = 0, null, concat('line\n', id)) as text").where("id != 25000")
+    ordered = in_file_order(rows, "path", "id")
+    want = [r.text for r in sorted(rows.collect(), key=lambda r: (int(r.path[7:]), r.id))]
+    assert [r.text for r in ordered.collect()] == want
+
+
 def test_ids_are_decimal_numbers_only(spark):
     given = {"12": 12, " 12.0 ": 12, "9007199254740993.0": 9007199254740993, "12d": None, "0x1p3": None, "1e3": 1000,
              "12.5": None, "": None, "-7": -7}
