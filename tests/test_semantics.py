@@ -327,3 +327,17 @@ def test_records_are_made_in_the_step_that_writes_departmental_texts_out(spark):
     assert [r["record"].split(";")[12:14] for r in records.collect()] == [
         ['"Ain : X , X, Ain : X , X"', '"' + ", ".join(['a ""b""'] * 4) + '"']]
     assert records._jdf.queryExecution().optimizedPlan().toString().count("Project") == 1
+
+
+def test_very_long_departmental_texts_are_written_by_one_task(spark, monkeypatch):
+    from taxastat.plans import regional_statuses as table
+
+    bdc = [status(taxon, C.DEPARTMENTAL_PROTECTION, "Ain", "X", "é" * 40) for taxon in range(40) for _ in range(1 + 9 * (taxon == 7))]
+    built = table.build_regional_statuses(make_inputs(spark, bdc=bdc, dep=[("Ain", "Rhône-Alpes", "ARA")]))
+    stored = built.repartitionByRange(8, "CD_REF").sortWithinPartitions("CD_REF").localCheckpoint()
+    rows = stored.select(*table.written_columns()).collect()
+    longest = max(len((r["PD"] + (r["PD_det"] or "")).encode()) for r in rows)
+    for limit, partitions in ((2 * longest, 8), (longest // 2, 1)):
+        monkeypatch.setattr(table, "LONG_TEXT_BYTES", limit)
+        assert table.one_at_a_time(stored).rdd.getNumPartitions() == partitions
+        assert table.one_at_a_time(stored).select(*table.written_columns()).collect() == rows
