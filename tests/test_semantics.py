@@ -341,3 +341,28 @@ def test_very_long_departmental_texts_are_written_by_one_task(spark, monkeypatch
         monkeypatch.setattr(table, "LONG_TEXT_BYTES", limit)
         assert table.one_at_a_time(stored).rdd.getNumPartitions() == partitions
         assert table.one_at_a_time(stored).select(*table.written_columns()).collect() == rows
+
+
+def test_quotes_are_doubled_in_an_entry_before_it_is_repeated(spark):
+    from taxastat.plans.csv_export import render_record
+    from taxastat.plans.regional_statuses import REGIONAL_COLUMNS, build_regional_statuses, written_columns
+
+    bdc = [status(1, C.DEPARTMENTAL_PROTECTION, "Ain", 'X"', 'a "b"')] * 3 + [status(2, C.DEPARTMENTAL_PROTECTION, "Ain", "Y")]
+    built = build_regional_statuses(make_inputs(spark, bdc=bdc, dep=[("Ain", "Rhône-Alpes", "ARA")])).localCheckpoint()
+    plain, doubled = built.select(*written_columns()), built.select(*written_columns(double_quotes=True))
+    records = [doubled.select(render_record(doubled, REGIONAL_COLUMNS, ("PD", "PD_det"))), plain.select(render_record(plain, REGIONAL_COLUMNS))]
+    assert records[0].collect() == records[1].collect()
+
+
+def test_very_long_records_of_all_editions_follow_each_other_in_one_task(spark, scratch, monkeypatch):
+    from taxastat.plans import regional_statuses as table
+    from taxastat.plans.editions import edition_records, write_editions
+
+    monkeypatch.setattr(table, "LONG_TEXT_BYTES", 10)
+    bdc = [status(k, C.DEPARTMENTAL_PROTECTION, "Ain", "X", 'a "b"') for k in range(1, 30)]
+    inputs = make_inputs(spark, taxref=[taxon(1)], bdc=bdc, dep=[("Ain", "Rhône-Alpes", "ARA")])
+    records = edition_records(spark, scratch, tables=write_editions(inputs, scratch)[1]).where("layer = 'Region' and record_no > 1")
+    found = records.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 4 * 29 and len({r["task"] for r in found}) == 1
+    assert {r["record"] for r in found if r["record_no"] == 2} == {
+        '"Rhône-Alpes";1;' + "NA;" * 10 + '"Ain : X";"a ""b""";NA;NA'}
